@@ -21,7 +21,8 @@ def _mean2(col: str) -> str:
 
 
 def _nan_null(col: str) -> str:
-    return f"CASE WHEN isnan(CAST({col} AS DOUBLE)) THEN NULL ELSE CAST({col} AS DOUBLE) END"
+    # NaN is recognised by its text form: isnan() does not catch every NaN bit pattern in DuckDB.
+    return f"CASE WHEN lower(CAST({col} AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE CAST({col} AS DOUBLE) END"
 
 
 def _harmonized_select(table: str, prefix: str, service: str, extra: str = "") -> str:
