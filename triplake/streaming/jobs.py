@@ -50,7 +50,10 @@ def read_feed_stream(
     service: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Rows of the feed files arriving under ``inbox`` (searched recursively), as a stream."""
+    """Rows of the feed files arriving under ``inbox`` (searched recursively), as a stream.
+
+    The inbox folder must exist when the stream starts; it may be empty.
+    """
     reader = spark.readStream.schema(feed_file_schema(service)).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
