@@ -29,18 +29,18 @@ REASON_PICKUP = "pickup"
 REASON_DROPOFF = "dropoff"
 
 
-def _first_present(df: DataFrame, candidates: Iterable[str]) -> str:
-    lower = {c.lower(): c for c in df.columns}
+def _first_present(columns: list[str], candidates: Iterable[str]) -> str:
+    lower = {c.lower(): c for c in columns}
     for name in candidates:
         if name.lower() in lower:
             return lower[name.lower()]
-    raise ValueError(f"none of {list(candidates)} in {df.columns}")
+    raise ValueError(f"none of {list(candidates)} in {columns}")
 
 
-def _service_column(df: DataFrame, service: str | None) -> Column:
+def _service_column(columns: list[str], service: str | None) -> Column:
     if service is not None:
         return F.lit(service)
-    if SERVICE_COL in df.columns:
+    if SERVICE_COL in columns:
         return F.col(SERVICE_COL)
     raise ValueError("pass the service or give the frame a service column")
 
@@ -53,12 +53,14 @@ def harmonize(raw: DataFrame, service: str | None = None, extra_columns: Iterabl
     carried through after the time parts (for example a zone id or a newly
     delivered fee) so the table can gain them.
     """
-    pickup = as_wall_clock(F.col(_first_present(raw, PICKUP_CANDIDATES)))
-    dropoff = as_wall_clock(F.col(_first_present(raw, DROPOFF_CANDIDATES)))
+    schema = raw.schema
+    columns = schema.fieldNames()
+    pickup = as_wall_clock(F.col(_first_present(columns, PICKUP_CANDIDATES)))
+    dropoff = as_wall_clock(F.col(_first_present(columns, DROPOFF_CANDIDATES)))
     extras = []
     for name in extra_columns:
         col = F.col(name)
-        if isinstance(raw.schema[name].dataType, T.DoubleType):
+        if isinstance(schema[name].dataType, T.DoubleType):
             col = nan_to_null(col)
         extras.append(col.alias(name))
     return raw.select(
@@ -72,7 +74,7 @@ def harmonize(raw: DataFrame, service: str | None = None, extra_columns: Iterabl
         F.hour(dropoff).alias("dropoff_hour"),
         F.minute(dropoff).alias("dropoff_minute"),
         *extras,
-        _service_column(raw, service).alias(SERVICE_COL),
+        _service_column(columns, service).alias(SERVICE_COL),
         F.col(MONTH_COL).cast("date").alias(MONTH_COL),
     )
 
@@ -84,8 +86,9 @@ def _positive(c: Column) -> Column:
 
 def quality_predicate(raw: DataFrame) -> Column:
     """The quality filter on a feed frame's own columns (NULL counts as failing)."""
-    pickup = F.col(_first_present(raw, PICKUP_CANDIDATES))
-    dropoff = F.col(_first_present(raw, DROPOFF_CANDIDATES))
+    columns = raw.columns
+    pickup = F.col(_first_present(columns, PICKUP_CANDIDATES))
+    dropoff = F.col(_first_present(columns, DROPOFF_CANDIDATES))
     return (
         _positive(F.col("passenger_count"))
         & _positive(F.col("total_amount"))

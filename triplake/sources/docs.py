@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import collapse_whitespace
@@ -35,18 +35,16 @@ def resolve_comments(docs: DataFrame, specs: Iterable[TableSpec] = PUBLISHED_TAB
     its note with white space collapsed, NULL when it has no note. A table
     comment is its note unchanged, ``''`` when it has none. Notes about columns a
     table does not have are dropped. The published column list is bounded by the
-    table schemas, so it is broadcast; the revision history is reduced by a
-    window partitioned by (table, column).
+    table schemas, so it is small. The revision history is reduced with
+    ``max_by`` over (revised_at, doc_id): an aggregate that Spark computes
+    partially in each task, so a column revised very often is never gathered
+    or sorted in one place. A NULL ``revised_at`` orders before any time.
     """
     spark = docs.sparkSession
     targets = published_columns(spark, specs)
     slot = F.coalesce(F.col("column_name"), F.lit(_TABLE_ROW))
-    latest = Window.partitionBy("table_name", slot).orderBy(F.col("revised_at").desc_nulls_last(), F.col("doc_id").desc())
-    in_force = (
-        docs.select("doc_id", "table_name", "column_name", "note", "revised_at")
-        .withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select("table_name", slot.alias("_slot"), "note")
+    in_force = docs.groupBy("table_name", slot.alias("_slot")).agg(
+        F.max_by("note", F.struct("revised_at", "doc_id")).alias("note")
     )
     joined = targets.join(
         in_force,

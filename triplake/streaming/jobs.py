@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,9 +73,28 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def land_arrived_files(spark: SparkSession, paths: Iterable[str], service: str, raw_path: str) -> None:
-    """Land each file in arrival order; a later file for a month replaces an earlier one."""
-    for path in paths:
-        write_raw(prepare_raw(spark.read.parquet(path), service), raw_path)
+    """Land the files of one micro-batch in a single write; a later file for a month wins.
+
+    Each file is bound to the service schema on its own (files may drift), then
+    the bound files are unioned. When two files of the batch carry the same
+    month, only the rows of the later one are kept, as if they had been landed
+    one after the other. The month-to-file table is as small as the batch's
+    file list, so it is broadcast.
+    """
+    paths = list(paths)
+    if not paths:
+        return
+    frames = [
+        prepare_raw(spark.read.parquet(path), service).withColumn("_arrival", F.lit(rank))
+        for rank, path in enumerate(paths)
+    ]
+    batch = frames[0]
+    for frame in frames[1:]:
+        batch = batch.unionByName(frame)
+    if len(frames) > 1:
+        latest = batch.groupBy(MONTH_COL).agg(F.max("_arrival").alias("_arrival"))
+        batch = batch.join(F.broadcast(latest), [MONTH_COL, "_arrival"], "left_semi")
+    write_raw(batch.drop("_arrival"), raw_path)
 
 
 def start_raw_landing(
@@ -90,8 +110,8 @@ def start_raw_landing(
     """Land monthly files of one service into the raw layer as they arrive.
 
     The stream lists new files (path and time only; the content is not read by
-    the listing) and each micro-batch lands its files one by one. Landing
-    replaces the file's months, so re-running a batch after a failure gives the
+    the listing) and each micro-batch lands its files in one write. Landing
+    replaces the files' months, so re-running a batch after a failure gives the
     same raw content. The batch's file list is bounded by
     ``max_files_per_trigger`` and is the only thing brought to the driver.
     """
