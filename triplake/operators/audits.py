@@ -17,6 +17,7 @@ from ..functions.columns import count_if, month_start
 from ..schemas import MONTH_COL, SERVICE_COL, SERVICES
 from .refine import harmonize_services, refined_passes, union_services
 
+
 def _rows():
     return F.count(F.lit(1))
 

@@ -55,6 +55,11 @@ def monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.monthly_amount(_refined(spark, data_dir)).orderBy("trip_month", "service")
 
 
+def hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean passengers per trip by pickup hour, all services and dates, without writing anything."""
+    return indicators.hourly_passengers(_refined(spark, data_dir)).orderBy("pickup_hour")
+
+
 def monthly_amount_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.monthly_amount_by_vendor(_refined(spark, data_dir))
 
