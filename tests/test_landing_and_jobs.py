@@ -135,3 +135,18 @@ def test_any_prefix_of_steps_then_a_full_run_equals_a_clean_run(spark, stop_at):
     jobs.run_end_to_end(spark, feeds, layout, "2023-01", "2023-05")
     for get in (jobs.read_refined, lambda s, lay: s.table(lay.table_name(MONTHLY_AMOUNT))):
         assert sorted(map(repr, get(spark, layout).collect())) == sorted(map(repr, get(spark, clean).collect()))
+
+
+def test_a_range_without_any_file_reports_missing_and_publishes_empty_tables(spark, golden):
+    layout = fresh_layout(spark, prefix="t_empty")
+    status = jobs.run_end_to_end(spark, golden, layout, "2023-02", "2023-03")
+    assert {(r.status, r.rows) for r in status.collect()} == {("missing", 0)}
+    assert jobs.read_refined(spark, layout).count() == 0
+    assert spark.table(layout.table_name(MONTHLY_AMOUNT)).count() == 0
+
+
+def test_refine_skips_a_service_with_nothing_landed(spark, golden):
+    layout = fresh_layout(spark, prefix="t_one_landed")
+    jobs.land_range(spark, golden, layout, "2023-01", "2023-01", ["yellow"])
+    jobs.refine_job(spark, layout)
+    assert {r.service for r in jobs.read_refined(spark, layout).collect()} == {"yellow"}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..layout import LakeLayout
 from ..operators import indicators
 from ..operators.refine import refine, union_services
-from ..schemas import HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, REFINED_TRIPS, SERVICES, TableSpec
+from ..schemas import HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, REFINED_TRIPS, SERVICES, TableSpec, table_schema
 from ..sinks.tables import publish
 from ..sources import raw as raw_layer
 from ..sources.docs import comments_by_table, resolve_comments
@@ -111,7 +111,9 @@ def refined_batch(
     """Refined rows of the chosen services, read from the raw layer or from ``sources``.
 
     With ``months`` only those file months are read (a partition filter on the
-    raw layer), which is how a re-landed month is reprocessed alone.
+    raw layer), which is how a re-landed month is reprocessed alone. A service
+    with nothing landed yet contributes no rows; with no rows at all the batch
+    is empty, which leaves every partition as it was.
     """
     frames = []
     for service in services:
@@ -120,8 +122,12 @@ def refined_batch(
             if months is not None:
                 raw = raw.where(F.col(MONTH_COL).isin(sorted(set(months))))
         else:
-            raw = raw_layer.read_raw(spark, layout.raw_path(service), service, months)
+            raw = raw_layer.read_landed(spark, layout.raw_path(service), service, months)
+            if raw is None:
+                continue
         frames.append(refine(raw, service, extra_columns))
+    if not frames:
+        return spark.createDataFrame([], table_schema(REFINED_TRIPS))
     return union_services(frames)
 
 

@@ -61,35 +61,43 @@ def hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_amount_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip total and trips per pickup month, service and provider, to compare providers."""
     return indicators.monthly_amount_by_vendor(_refined(spark, data_dir))
 
 
 def hourly_passengers_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean passengers and trips by pickup hour, separately for each service."""
     return indicators.hourly_passengers_by_service(_refined(spark, data_dir))
 
 
 def monthly_revenue_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total collected and trips per pickup month and service (monthly sums, unrounded)."""
     return indicators.monthly_revenue_by_service(_refined(spark, data_dir))
 
 
 def hourly_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean passengers and trips per pickup hour within every pickup month."""
     return indicators.hourly_profile_by_month(_refined(spark, data_dir))
 
 
 def weekday_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean passengers by ISO day of week and pickup hour, all months pooled."""
     return indicators.weekday_hourly_profile(_refined(spark, data_dir))
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and amount collected per pickup day and service, to spot gaps and spikes."""
     return indicators.daily_trip_counts(_refined(spark, data_dir))
 
 
 def zone_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip total and trips per service, pickup zone and pickup month."""
     refined = refine_services(_feeds(spark, data_dir), extra_columns=["PULocationID"])
     return indicators.zone_monthly_amount(refined)
 
 
 def monthly_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 of trip total with exact trip counts per month and service."""
     return indicators.monthly_amount_quantiles(_refined(spark, data_dir))
 
 
@@ -112,18 +120,22 @@ def harmonize_services_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, kept and rejected by the quality filter per service and file month."""
     return audits.quality_summary(_feeds(spark, data_dir))
 
 
 def month_source_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refined trips whose pickup month differs from their file month."""
     return audits.month_source_mismatch(_refined(spark, data_dir))
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated records per service and file month, which the refined layer keeps."""
     return audits.duplicate_trips(_feeds(spark, data_dir))
 
 
 def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refined trips with negative, zero or over-a-day durations per partition."""
     return audits.duration_anomalies(_refined(spark, data_dir))
 
 
@@ -136,10 +148,12 @@ def enforce_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (request, service, month) asked for by a valid landing request."""
     return requests_manifest(_table(spark, data_dir, "run_requests"))
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing requests that cannot run, with the first rule each breaks."""
     return requests_rejected(_table(spark, data_dir, "run_requests"))
 
 
@@ -205,17 +219,20 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and pickup span of every partition of a freshly written refined table."""
     layout = _build_refined(spark, data_dir, "inventory")
     return audits.partition_inventory(jobs.read_refined(spark, layout))
 
 
 def publish_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the refined table, then publish the monthly amount table; returns it ordered."""
     layout = _build_refined(spark, data_dir, "publish_amount")
     table = jobs.publish_monthly_amount(spark, layout, _docs(spark, data_dir))
     return spark.table(table).orderBy("trip_month", "service")
 
 
 def publish_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the refined table, then publish the hourly passengers table; returns it ordered."""
     layout = _build_refined(spark, data_dir, "publish_hourly")
     table = jobs.publish_hourly_passengers(spark, layout, _docs(spark, data_dir))
     return spark.table(table).orderBy("pickup_hour")

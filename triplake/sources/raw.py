@@ -55,6 +55,21 @@ def read_raw(
     return df
 
 
+def read_landed(
+    spark: SparkSession,
+    path: str,
+    service: str,
+    months: Iterable[dt.date] | None = None,
+) -> DataFrame | None:
+    """Like :func:`read_raw`, but None when nothing has been landed for the service yet."""
+    try:
+        return read_raw(spark, path, service, months)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+
+
 def land_months(
     feed: DataFrame,
     service: str,
@@ -101,11 +116,8 @@ def raw_content(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """
     parts = []
     for service, path in paths.items():
-        try:
-            raw = read_raw(spark, path, service)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+        raw = read_landed(spark, path, service)
+        if raw is None:
             continue
         parts.append(
             raw.groupBy(MONTH_COL).agg(F.count(F.lit(1)).alias("rows"))
