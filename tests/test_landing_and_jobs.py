@@ -150,3 +150,26 @@ def test_refine_skips_a_service_with_nothing_landed(spark, golden):
     jobs.land_range(spark, golden, layout, "2023-01", "2023-01", ["yellow"])
     jobs.refine_job(spark, layout)
     assert {r.service for r in jobs.read_refined(spark, layout).collect()} == {"yellow"}
+
+
+def test_requests_landing_reports_rejections_and_missing_months(spark, golden):
+    from triplake.sources.requests import REQUEST_COLUMNS
+
+    t0 = dt.datetime(2023, 7, 1)
+    requests = spark.createDataFrame([
+        (1, t0, "2023-01", "2023-02", ["yellow"]),
+        (2, t0, "2023-05", "2023-04", ["green"]),
+        (3, t0, "2023-01", "2023-01", None),
+    ], REQUEST_COLUMNS)
+    layout = fresh_layout(spark, prefix="t_requests")
+    status = {(r.request_id, r.service, r.source_month.month): (r.status, r.rows)
+              for r in jobs.land_requests(spark, requests, golden, layout).collect()}
+    assert status == {
+        (1, "yellow", 1): ("landed", 8), (1, "yellow", 2): ("missing", 0),
+        (3, "yellow", 1): ("landed", 8), (3, "green", 1): ("missing", 0),
+    }
+    rejected = spark.read.parquet(layout.report_path("rejected_requests")).collect()
+    assert [(r.request_id, r.reason) for r in rejected] == [(2, "reversed_range")]
+    report = spark.read.parquet(layout.report_path("landing_status"))
+    assert report.where("status = 'missing'").count() == 2
+    assert _raw_counts(spark, layout) == {("yellow", dt.date(2023, 1, 1)): 8}

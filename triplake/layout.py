@@ -54,6 +54,10 @@ class LakeLayout:
         """Qualified, quoted name of a published table."""
         return f"{quote_identifier(self.database(spec.layer))}.{quote_identifier(spec.name)}"
 
+    def report_path(self, name: str) -> str:
+        """Folder of an audit report the jobs append to (landing status, rejected requests)."""
+        return f"{self.root}/reports/{name}"
+
     def checkpoint_path(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 

@@ -76,7 +76,42 @@ def land(
         all_counts = union_services(counts)
     else:
         all_counts = spark.createDataFrame([], "service string, source_month date, rows bigint")
-    return raw_layer.landing_status(manifest, all_counts).select("service", MONTH_COL, "status", "rows")
+    keep = [c for c in manifest.columns if c not in ("service", MONTH_COL)]
+    status = raw_layer.landing_status(manifest, all_counts).select(*keep, "service", MONTH_COL, "status", "rows")
+    request_id = F.col("request_id") if "request_id" in keep else F.lit(None).cast("bigint")
+    append_report(
+        status.select(request_id.alias("request_id"), "service", MONTH_COL, "status", "rows"),
+        layout.report_path("landing_status"),
+    )
+    return status
+
+
+def append_report(report: DataFrame, path: str) -> None:
+    """Append rows to an audit report, stamped with the time of the run."""
+    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def land_requests(
+    spark: SparkSession,
+    requests: DataFrame,
+    feeds: Mapping[str, DataFrame],
+    layout: LakeLayout,
+) -> DataFrame:
+    """Land every month asked for by a valid landing request; report the rest.
+
+    Invalid requests are appended to the ``rejected_requests`` report with their
+    reason and skipped. The distinct (service, month) pairs of all valid requests
+    are landed once: landing is idempotent, so this leaves the raw layer as
+    running the requests one by one in submission order would. Returns the
+    status of every (request, service, month), also appended to the
+    ``landing_status`` report.
+    """
+    checked = validate_requests(requests)
+    append_report(
+        checked.where(F.col("reason").isNotNull()).select("request_id", "submitted_at", "reason"),
+        layout.report_path("rejected_requests"),
+    )
+    return land(spark, feeds, source_manifest(requests), layout)
 
 
 def land_range(

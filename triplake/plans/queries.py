@@ -168,16 +168,12 @@ def request_landing_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_requested_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every month asked for by a valid request; invalid requests are skipped.
+    """Land every month asked for by a valid request; returns the raw content per service-month.
 
-    Landing is idempotent, so the distinct months of all valid requests are
-    landed once, which leaves the same raw content as running the requests one
-    by one in submission order.
+    Invalid requests and missing months are appended to the lake's reports.
     """
     layout = fresh_layout(spark, prefix="requests")
-    requests = _table(spark, data_dir, "run_requests")
-    manifest = requests_manifest(requests).select("service", MONTH_COL).distinct()
-    jobs.land(spark, _feeds(spark, data_dir), manifest, layout)
+    jobs.land_requests(spark, _table(spark, data_dir, "run_requests"), _feeds(spark, data_dir), layout)
     return raw_layer.raw_content(spark, {s: layout.raw_path(s) for s in ("yellow", "green")})
 
 
