@@ -20,6 +20,11 @@ def _mean2(col: str) -> str:
     )
 
 
+def _sum(col: str) -> str:
+    """Exact sum of cent amounts, as the nearest double."""
+    return f"CAST(sum(CAST({col} AS DECIMAL(38, 2))) AS DOUBLE)"
+
+
 def _nan_null(col: str) -> str:
     # NaN is recognised by its text form: isnan() does not catch every NaN bit pattern in DuckDB.
     return f"CASE WHEN lower(CAST({col} AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE CAST({col} AS DOUBLE) END"
@@ -86,9 +91,9 @@ HOURLY_PASSENGERS_BY_SERVICE_SQL = _with_refined(f"""
 SELECT service, pickup_hour, {_mean2('passenger_count')} AS avg_passengers, count(*) AS trip_count
 FROM refined GROUP BY 1, 2""")
 
-MONTHLY_REVENUE_BY_SERVICE_SQL = _with_refined("""
+MONTHLY_REVENUE_BY_SERVICE_SQL = _with_refined(f"""
 SELECT CAST(date_trunc('month', pickup_ts) AS DATE) AS trip_month, service,
-       count(*) AS trip_count, sum(total_amount) AS amount_sum
+       count(*) AS trip_count, {_sum('total_amount')} AS amount_sum
 FROM refined GROUP BY 1, 2""")
 
 HOURLY_PROFILE_BY_MONTH_SQL = _with_refined(f"""
@@ -101,8 +106,8 @@ SELECT CAST(isodow(pickup_ts) AS INTEGER) AS weekday, pickup_hour, count(*) AS t
        {_mean2('passenger_count')} AS avg_passengers
 FROM refined GROUP BY 1, 2""")
 
-DAILY_TRIP_COUNTS_SQL = _with_refined("""
-SELECT CAST(pickup_ts AS DATE) AS pickup_date, service, count(*) AS trip_count, sum(total_amount) AS amount_sum
+DAILY_TRIP_COUNTS_SQL = _with_refined(f"""
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, service, count(*) AS trip_count, {_sum('total_amount')} AS amount_sum
 FROM refined GROUP BY 1, 2""")
 
 ZONE_MONTHLY_AMOUNT_SQL = _with_refined(
