@@ -93,3 +93,37 @@ def test_indicator_streams_equal_the_batch_indicators(spark):
             build(sources(spark, layout.root)), streams.overwrite_parquet(path), layout.checkpoint_path(name)
         ).awaitTermination()
         assert rows(spark.read.parquet(path)) == rows(expected)
+
+
+def test_landing_stream_binds_drifted_files_and_keeps_the_later_file_of_a_month(spark):
+    import datetime as dt
+
+    layout = fresh_layout(spark, prefix="t_stream_drift")
+    inbox = f"{layout.root}/inbox/yellow"
+    # Made-up corrected delivery: reordered columns, narrower integers, lower-case fee name, a NaN.
+    first = spark.createDataFrame(
+        [(dt.datetime(2023, 1, 3, 9), dt.datetime(2023, 1, 3, 9, 30), 5, 2, 11.5, 0.5, dt.date(2023, 1, 1))],
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, VendorID int, "
+        "passenger_count bigint, total_amount double, airport_fee double, source_month date",
+    )
+    second = spark.createDataFrame(
+        [(7, dt.datetime(2023, 1, 4, 9), dt.datetime(2023, 1, 4, 9, 30), 1.0, float("nan"), dt.date(2023, 1, 1)),
+         (7, dt.datetime(2023, 1, 5, 9), dt.datetime(2023, 1, 5, 9, 30), 3.0, 20.0, dt.date(2023, 1, 1))],
+        "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count double, total_amount double, source_month date",
+    )
+    first.coalesce(1).write.parquet(f"{inbox}/a")
+    time.sleep(1.1)
+    second.coalesce(1).write.parquet(f"{inbox}/b")
+    streams.start_raw_landing(
+        spark, inbox, "yellow", layout.raw_path("yellow"), layout.checkpoint_path("land"), max_files_per_trigger=5
+    ).awaitTermination()
+    from triplake.sources.raw import read_raw
+
+    got = sorted((r.VendorID, r.passenger_count, r.total_amount) for r in
+                 read_raw(spark, layout.raw_path("yellow"), "yellow").collect())
+    assert got == [(7, 1.0, None), (7, 3.0, 20.0)]
+    only_first = fresh_layout(spark, prefix="t_stream_drift_one")
+    streams.land_arrived_files(spark, [f"{inbox}/a"], "yellow", only_first.raw_path("yellow"))
+    row = read_raw(spark, only_first.raw_path("yellow"), "yellow").first()
+    assert (row.VendorID, row.passenger_count, row.Airport_fee, row.service) == (5, 2.0, 0.5, "yellow")
