@@ -173,3 +173,22 @@ def test_requests_landing_reports_rejections_and_missing_months(spark, golden):
     report = spark.read.parquet(layout.report_path("landing_status"))
     assert report.where("status = 'missing'").count() == 2
     assert _raw_counts(spark, layout) == {("yellow", dt.date(2023, 1, 1)): 8}
+
+
+def test_command_line_runs_the_layer_jobs(spark, golden, scratch):
+    from triplake import cli
+    from triplake.layout import LakeLayout
+
+    feeds_dir = f"{scratch}/feeds"
+    for service, df in golden.items():
+        df.write.parquet(f"{feeds_dir}/{service}_trips.parquet")
+    lake = f"{scratch}/lake"
+    assert cli.main(["land", "--lake", lake, "--feeds", feeds_dir, "--start", "2023-01", "--end", "2023-05",
+                     "--refined-db", "cli_refined", "--trusted-db", "cli_trusted"]) == 0
+    assert cli.main(["refine", "--lake", lake, "--refined-db", "cli_refined", "--trusted-db", "cli_trusted"]) == 0
+    assert cli.main(["refine", "--lake", lake, "--services", "yellow", "--months", "2023-01",
+                     "--refined-db", "cli_refined", "--trusted-db", "cli_trusted"]) == 0
+    assert cli.main(["publish", "--lake", lake, "--refined-db", "cli_refined", "--trusted-db", "cli_trusted"]) == 0
+    layout = LakeLayout(root=lake, refined_db="cli_refined", trusted_db="cli_trusted")
+    published = sorted(map(tuple, spark.table(layout.table_name(MONTHLY_AMOUNT)).collect()))
+    assert published == sorted(map(tuple, indicators.monthly_amount(refine_services(golden)).collect()))
