@@ -192,3 +192,26 @@ def test_command_line_runs_the_layer_jobs(spark, golden, scratch):
     layout = LakeLayout(root=lake, refined_db="cli_refined", trusted_db="cli_trusted")
     published = sorted(map(tuple, spark.table(layout.table_name(MONTHLY_AMOUNT)).collect()))
     assert published == sorted(map(tuple, indicators.monthly_amount(refine_services(golden)).collect()))
+
+
+def test_landing_monthly_files_by_template(spark, golden, scratch):
+    from triplake import cli
+    from triplake.layout import LakeLayout
+
+    for service, df in golden.items():
+        for month in {r.source_month for r in df.select("source_month").collect()}:
+            part = df.where(F.col("source_month") == month)
+            feed_only(part, service).write.parquet(f"{scratch}/files/{service}_tripdata_{month:%Y-%m}.parquet")
+    template = scratch + "/files/{service}_tripdata_{month}.parquet"
+    layout = fresh_layout(spark, prefix="t_template")
+    manifest = jobs.request_months(spark, "2022-12", "2023-05")
+    status = {(r.service, r.source_month.month): (r.status, r.rows) for r in
+              jobs.land_files(spark, template, manifest, layout).collect()}
+    assert status[("yellow", 1)] == ("landed", 8) and status[("green", 5)] == ("landed", 5)
+    assert status[("green", 1)] == ("missing", 0) and status[("yellow", 12)] == ("missing", 0)
+    assert _raw_counts(spark, layout) == {("yellow", dt.date(2023, 1, 1)): 8, ("yellow", dt.date(2023, 4, 1)): 1,
+                                          ("yellow", dt.date(2023, 5, 1)): 1, ("green", dt.date(2023, 5, 1)): 5}
+    lake = f"{scratch}/lake"
+    assert cli.main(["land", "--lake", lake, "--template", template, "--start", "2023-05", "--end", "2023-05"]) == 0
+    assert _raw_counts(spark, LakeLayout(root=lake)) == {("yellow", dt.date(2023, 5, 1)): 1,
+                                                         ("green", dt.date(2023, 5, 1)): 5}

@@ -1,6 +1,7 @@
 """Command line for scheduled runs: one sub-command per layer job.
 
     spark-submit triplake/cli.py land    --feeds F --lake L --start 01/01/2023 --end 01/05/2023 --services yellow green
+    spark-submit triplake/cli.py land    --template 'F/{service}_tripdata_{month}.parquet' --lake L --start .. --end ..
     spark-submit triplake/cli.py refine  --lake L [--services green] [--months 2023-01 ...] [--docs D]
     spark-submit triplake/cli.py publish --lake L [--docs D]
     spark-submit triplake/cli.py run     --feeds F --lake L --start 2023-01 --end 2023-05 [--docs D]
@@ -34,7 +35,10 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--trusted-db", default="trusted")
         p.add_argument("--docs", help="Parquet table of documentation rows")
         if name in ("land", "run"):
-            p.add_argument("--feeds", required=True, help="folder with <service>_trips.parquet")
+            source = p.add_mutually_exclusive_group(required=True)
+            source.add_argument("--feeds", help="folder with <service>_trips.parquet feed tables")
+            if name == "land":
+                source.add_argument("--template", help="monthly file path with {service} and {month} (yyyy-MM) slots")
             p.add_argument("--start", required=True, help="DD/MM/YYYY or YYYY-MM")
             p.add_argument("--end", required=True, help="DD/MM/YYYY or YYYY-MM")
         if name in ("land", "refine", "run"):
@@ -49,7 +53,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"triplake-{args.command}").getOrCreate()
     layout = LakeLayout(root=args.lake.rstrip("/"), refined_db=args.refined_db, trusted_db=args.trusted_db)
     docs = spark.read.parquet(args.docs) if args.docs else None
-    if args.command == "land":
+    if args.command == "land" and args.template:
+        manifest = jobs.request_months(spark, args.start, args.end, args.services or None)
+        status = jobs.land_files(spark, args.template, manifest, layout)
+        status.orderBy("service", "source_month").show(1000, truncate=False)
+    elif args.command == "land":
         status = jobs.land_range(spark, read_feed_tables(spark, args.feeds), layout, args.start, args.end,
                                  args.services or None)
         status.orderBy("service", "source_month").show(1000, truncate=False)

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from ..layout import LakeLayout
 from ..operators import indicators
 from ..operators.refine import refine, union_services
-from ..schemas import HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, REFINED_TRIPS, SERVICES, TableSpec, table_schema
+from ..schemas import (
+    HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, REFINED_TRIPS, SERVICES, TableSpec, raw_schema, table_schema,
+)
 from ..sinks.tables import publish
 from ..sources import raw as raw_layer
 from ..sources.docs import comments_by_table, resolve_comments
-from ..sources.feeds import choose_services
+from ..sources.feeds import choose_services, read_monthly_files
+from ..sources.raw import write_raw
 from ..sources.requests import single_request, source_manifest, validate_requests
 
 
@@ -72,6 +75,41 @@ def land(
         if service not in feeds:
             raise ValueError(f"no feed for service {service!r}")
         counts.append(raw_layer.land_months(feeds[service], service, months, layout.raw_path(service)))
+    return _report_status(spark, manifest, counts, layout)
+
+
+def land_files(
+    spark: SparkSession,
+    template: str,
+    manifest: DataFrame,
+    layout: LakeLayout,
+) -> DataFrame:
+    """Land the monthly files named by ``template`` for every (service, month) of ``manifest``.
+
+    ``template`` has ``{service}`` and ``{month}`` (``yyyy-MM``) slots, one file per
+    service-month. Each file is bound to its service schema on its own; the
+    files of one service are then written in one job, replacing their months.
+    A month without a file is reported as ``missing``; a file that cannot be read
+    or bound raises. Row counts are read back from the raw layer.
+    """
+    entries = manifest.select("service", MONTH_COL).distinct().collect()
+    by_service: dict[str, list[dt.date]] = {}
+    for row in entries:
+        by_service.setdefault(row.service, []).append(row.source_month)
+    counts = []
+    for service in choose_services(by_service):
+        months = sorted(by_service[service])
+        found, missing = read_monthly_files(spark, template, service, months)
+        if found is None:
+            continue
+        write_raw(found.select(*raw_schema(service).fieldNames()), layout.raw_path(service))
+        landed = [m for m in months if m not in missing]
+        counts.append(raw_layer.landed_counts(raw_layer.read_raw(spark, layout.raw_path(service), service, landed),
+                                              service))
+    return _report_status(spark, manifest, counts, layout)
+
+
+def _report_status(spark: SparkSession, manifest: DataFrame, counts: list[DataFrame], layout: LakeLayout) -> DataFrame:
     if counts:
         all_counts = union_services(counts)
     else:
