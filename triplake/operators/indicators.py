@@ -5,8 +5,8 @@ hours, zones). Spark aggregates partially inside each scan task before the
 shuffle, so the shuffle carries one partial row per group and task, whatever
 the data size, and a hot group (a busy zone or month) costs no more than a cold
 one. Means are per trip, unweighted, and rounded half up to two places, exactly
-(see :mod:`triplake.functions.aggregates`); groups without trips give no row. Range filters are written on the bare ``pickup_ts``
-column so they reach the Parquet scan.
+(see :mod:`triplake.functions.aggregates`); groups without trips give no row.
+Range filters are written on the bare ``pickup_ts`` column so they reach the Parquet scan.
 """
 
 from __future__ import annotations

@@ -150,7 +150,9 @@ def rejected_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return (
         harmonized.withColumn("reason", rejection_reason())
         .where(F.col("reason").isNotNull())
-        .select(SERVICE_COL, MONTH_COL, "vendor_id", "passenger_count", "total_amount", "pickup_ts", "dropoff_ts", "reason")
+        .select(
+            SERVICE_COL, MONTH_COL, "vendor_id", "passenger_count", "total_amount", "pickup_ts", "dropoff_ts", "reason"
+        )
     )
 
 

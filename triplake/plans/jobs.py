@@ -30,15 +30,32 @@ from ..sources.raw import write_raw
 from ..sources.requests import single_request, source_manifest, validate_requests
 
 
-def table_comments(docs: DataFrame | None, spec: TableSpec) -> dict | None:
+class Documentation:
+    """Documentation rows resolved once, on first use, for all published tables."""
+
+    def __init__(self, docs: DataFrame):
+        self.docs = docs
+        self._resolved: dict | None = None
+
+    def for_table(self, spec: TableSpec) -> dict:
+        if self._resolved is None:
+            self._resolved = comments_by_table(resolve_comments(self.docs))
+        return self._resolved.get(spec.key, {None: ""})
+
+
+def table_comments(docs: DataFrame | Documentation | None, spec: TableSpec) -> dict | None:
     """Comments for one published table from documentation rows; None keeps the built-in text."""
     if docs is None:
         return None
+    if isinstance(docs, Documentation):
+        return docs.for_table(spec)
     resolved = comments_by_table(resolve_comments(docs, [spec]))
     return resolved.get(spec.key, {None: ""})
 
 
-def request_months(spark: SparkSession, date_start: str, date_end: str, services: Iterable[str] | None = None) -> DataFrame:
+def request_months(
+    spark: SparkSession, date_start: str, date_end: str, services: Iterable[str] | None = None
+) -> DataFrame:
     """The manifest ``(service, source_month)`` of one landing request given as job parameters.
 
     Raises when the request is invalid (bad date, start after end, unknown service).
@@ -210,7 +227,7 @@ def refine_job(
     services: Iterable[str] | None = None,
     months: Iterable[dt.date] | None = None,
     sources: Mapping[str, DataFrame] | None = None,
-    docs: DataFrame | None = None,
+    docs: DataFrame | Documentation | None = None,
     extra_columns: Iterable[str] = (),
 ) -> str:
     """Build the refined table for some services (all by default) in one write.
@@ -229,20 +246,28 @@ def read_refined(spark: SparkSession, layout: LakeLayout) -> DataFrame:
     return spark.table(layout.table_name(REFINED_TRIPS))
 
 
-def publish_monthly_amount(spark: SparkSession, layout: LakeLayout, docs: DataFrame | None = None) -> str:
+def publish_monthly_amount(
+    spark: SparkSession, layout: LakeLayout, docs: DataFrame | Documentation | None = None
+) -> str:
     """Recompute the monthly amount table from the refined table and replace it whole."""
     result = indicators.monthly_amount(read_refined(spark, layout))
     return publish(spark, result, layout, MONTHLY_AMOUNT, table_comments(docs, MONTHLY_AMOUNT))
 
 
-def publish_hourly_passengers(spark: SparkSession, layout: LakeLayout, docs: DataFrame | None = None) -> str:
+def publish_hourly_passengers(
+    spark: SparkSession, layout: LakeLayout, docs: DataFrame | Documentation | None = None
+) -> str:
     """Recompute the hourly passengers table from the refined table and replace it whole."""
     result = indicators.hourly_passengers(read_refined(spark, layout))
     return publish(spark, result, layout, HOURLY_PASSENGERS, table_comments(docs, HOURLY_PASSENGERS))
 
 
-def publish_job(spark: SparkSession, layout: LakeLayout, docs: DataFrame | None = None) -> tuple[str, str]:
+def publish_job(
+    spark: SparkSession, layout: LakeLayout, docs: DataFrame | Documentation | None = None
+) -> tuple[str, str]:
     """Publish both trusted indicator tables, fully recomputed."""
+    if isinstance(docs, DataFrame):
+        docs = Documentation(docs)
     return publish_monthly_amount(spark, layout, docs), publish_hourly_passengers(spark, layout, docs)
 
 
@@ -268,6 +293,8 @@ def end_to_end_steps(
     """
     services = choose_services(services)
     manifest = request_months(spark, date_start, date_end, services)
+    if docs is not None:
+        docs = Documentation(docs)
     status: dict[str, DataFrame] = {}
     steps = []
     for service in services:

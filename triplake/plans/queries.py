@@ -237,7 +237,8 @@ def publish_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled job for January to May 2023: land, refine, publish; returns the monthly table."""
     layout = fresh_layout(spark, prefix="e2e")
-    jobs.run_end_to_end(spark, _feeds(spark, data_dir), layout, JOB_START, JOB_END, JOB_SERVICES, _docs(spark, data_dir))
+    feeds, docs = _feeds(spark, data_dir), _docs(spark, data_dir)
+    jobs.run_end_to_end(spark, feeds, layout, JOB_START, JOB_END, JOB_SERVICES, docs)
     return spark.table(layout.table_name(MONTHLY_AMOUNT)).orderBy("trip_month", "service")
 
 

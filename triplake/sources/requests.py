@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_month_bound
 from ..schemas import SERVICES
 
-REQUEST_COLUMNS = "request_id bigint, submitted_at timestamp, date_start string, date_end string, services array<string>"
+REQUEST_COLUMNS = (
+    "request_id bigint, submitted_at timestamp, date_start string, date_end string, services array<string>"
+)
 
 # Rejection reasons, in the order the rules are checked.
 BAD_DATE = "bad_date"
