@@ -22,6 +22,9 @@ BOUNDS = [
     ("31/02/2023", None),
     ("2023-13", None),
     ("2023-00", None),
+    ("01/01/0000", None),
+    ("0000-01", None),
+    ("31/12/9999", dt.date(9999, 12, 1)),
     ("1/1/2023", None),
     ("last month", None),
     ("", None),

@@ -26,7 +26,8 @@ def parse_month_bound(text: Column) -> Column:
         F.when(s.rlike(DAY_PATTERN), as_day)
         .when(s.rlike(MONTH_PATTERN), as_month)
     )
-    return F.trunc(day, "month")
+    # Year 0 parses in Spark's proleptic calendar but is not a real calendar year.
+    return F.when(F.year(day) >= 1, F.trunc(day, "month"))
 
 
 def parse_month_bound_value(text: str | None) -> dt.date | None:
@@ -40,7 +41,7 @@ def parse_month_bound_value(text: str | None) -> dt.date | None:
         except ValueError:
             return None
         return day.replace(day=1)
-    if re.match(MONTH_PATTERN, s):
+    if re.match(MONTH_PATTERN, s) and int(s[:4]) >= 1:
         return dt.date(int(s[:4]), int(s[5:7]), 1)
     return None
 

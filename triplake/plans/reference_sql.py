@@ -262,7 +262,16 @@ SELECT CAST(VendorID AS BIGINT) AS VendorID,
        CAST(source_month AS DATE) AS source_month
 FROM yellow_redelivered"""
 
-_VALIDATED_REQUESTS = """
+def _month_bound(col: str) -> str:
+    """A DD/MM/YYYY (real date, day ignored) or YYYY-MM bound as the first day of its month, else NULL."""
+    return f"""CASE WHEN regexp_full_match(trim({col}), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                 THEN CAST(date_trunc('month', try_strptime(trim({col}), '%d/%m/%Y')) AS DATE)
+               WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-(0[1-9]|1[0-2])')
+                    AND CAST(substr(trim({col}), 1, 4) AS INTEGER) >= 1
+                 THEN CAST(strptime(trim({col}) || '-01', '%Y-%m-%d') AS DATE) END"""
+
+
+_VALIDATED_REQUESTS = f"""
     SELECT request_id, submitted_at, reason, start_month, end_month, chosen
     FROM (
       SELECT *,
@@ -272,18 +281,18 @@ _VALIDATED_REQUESTS = """
         END AS reason
       FROM (
         SELECT request_id, submitted_at,
-          CASE WHEN regexp_full_match(trim(date_start), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
-                 THEN CAST(date_trunc('month', try_strptime(trim(date_start), '%d/%m/%Y')) AS DATE)
-               WHEN regexp_full_match(trim(date_start), '[0-9]{4}-(0[1-9]|1[0-2])')
-                 THEN CAST(strptime(trim(date_start) || '-01', '%Y-%m-%d') AS DATE) END AS start_month,
-          CASE WHEN regexp_full_match(trim(date_end), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
-                 THEN CAST(date_trunc('month', try_strptime(trim(date_end), '%d/%m/%Y')) AS DATE)
-               WHEN regexp_full_match(trim(date_end), '[0-9]{4}-(0[1-9]|1[0-2])')
-                 THEN CAST(strptime(trim(date_end) || '-01', '%Y-%m-%d') AS DATE) END AS end_month,
-          CASE WHEN len(list_filter(services, lambda x: x IS NOT NULL)) > 0
-               THEN list_distinct(list_transform(list_filter(services, lambda x: x IS NOT NULL), lambda x: lower(trim(x))))
-               ELSE ['yellow', 'green'] END AS chosen
-        FROM run_requests))"""
+          CASE WHEN year(s) >= 1 THEN s END AS start_month,
+          CASE WHEN year(e) >= 1 THEN e END AS end_month,
+          chosen
+        FROM (
+          SELECT request_id, submitted_at,
+            {_month_bound('date_start')} AS s,
+            {_month_bound('date_end')} AS e,
+            CASE WHEN len(list_filter(services, lambda x: x IS NOT NULL)) > 0
+                 THEN list_distinct(list_transform(list_filter(services, lambda x: x IS NOT NULL),
+                                                   lambda x: lower(trim(x))))
+                 ELSE ['yellow', 'green'] END AS chosen
+          FROM run_requests)))"""
 
 SOURCE_MANIFEST_SQL = f"""
 WITH v AS ({_VALIDATED_REQUESTS})
