@@ -75,8 +75,8 @@ def feed_frame(spark: SparkSession, service: str, rows: list[dict]) -> DataFrame
     return spark.createDataFrame(out, feed_file_schema(service))
 
 
-# The fifteen golden trips: one per filter branch and quirk (label, service, source month,
-# vendor, pickup, drop-off, passengers, total).
+# The fifteen golden trips, made up for the tests: one per filter branch and quirk
+# (label, service, source month, vendor, pickup, drop-off, passengers, total).
 GOLDEN = [
     (1, "yellow", "2023-01-01", 1, "2023-01-10 08:05:00", "2023-01-10 08:20:00", 1.0, 10.00),
     (2, "yellow", "2023-01-01", 2, "2023-01-10 08:40:00", "2023-01-10 09:02:00", 2.0, 20.50),

@@ -9,6 +9,7 @@ from triplake.sources.requests import REQUEST_COLUMNS, rejected_requests, source
 
 T0 = dt.datetime(2023, 7, 1, 12, 0)
 
+# Landing requests made up for the tests, including malformed dates and service lists.
 REQUESTS = [
     (1, T0, "01/01/2023", "01/03/2023", ["green", "yellow"]),
     (2, T0, "2022-11", "2023-02", None),

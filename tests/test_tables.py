@@ -13,7 +13,7 @@ from triplake.sinks.tables import current_comments, publish
 
 
 def _trip(spark, rows):
-    """Refined-shaped rows from (vendor, total, service, month) tuples."""
+    """Refined-shaped rows, made up for the tests, from (vendor, total, service, month) tuples."""
     out = []
     for vendor, total, service, month in rows:
         t = dt.datetime(2023, month, 3, 10, 0)
