@@ -16,6 +16,8 @@ from triplake.plans import reference_sql as sql
 CASES = {
     "monthly_amount": (q.monthly_amount, sql.MONTHLY_AMOUNT_SQL),
     "hourly_passengers": (q.hourly_passengers, sql.HOURLY_PASSENGERS_SQL),
+    "zone_hourly_profile": (q.zone_hourly_profile, sql.ZONE_HOURLY_PROFILE_SQL),
+    "vendor_quality_summary": (q.vendor_quality_summary, sql.VENDOR_QUALITY_SUMMARY_SQL),
     "monthly_amount_by_vendor": (q.monthly_amount_by_vendor, sql.MONTHLY_AMOUNT_BY_VENDOR_SQL),
     "hourly_passengers_by_service": (q.hourly_passengers_by_service, sql.HOURLY_PASSENGERS_BY_SERVICE_SQL),
     "monthly_revenue_by_service": (q.monthly_revenue_by_service, sql.MONTHLY_REVENUE_BY_SERVICE_SQL),

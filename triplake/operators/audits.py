@@ -84,3 +84,16 @@ def partition_inventory(refined: DataFrame) -> DataFrame:
         F.min("pickup_ts").alias("first_pickup"),
         F.max("pickup_ts").alias("last_pickup"),
     )
+
+
+def vendor_quality_summary(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows read, kept and rejected per service, file month and provider (NULL provider is a group).
+
+    Points at the provider whose records the quality filter drops.
+    """
+    harmonized = harmonize_services(feeds)
+    return (
+        harmonized.groupBy(SERVICE_COL, MONTH_COL, "vendor_id")
+        .agg(_rows().alias("rows_read"), count_if(refined_passes()).alias("rows_kept"))
+        .withColumn("rows_rejected", F.col("rows_read") - F.col("rows_kept"))
+    )

@@ -126,3 +126,15 @@ def monthly_amount_quantiles(refined: DataFrame, accuracy: int = 10_000) -> Data
         "trip_month", "service", "trip_count",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def zone_hourly_profile(refined_with_zone: DataFrame) -> DataFrame:
+    """Trips and mean passengers per pickup zone and pickup hour, all services and months pooled.
+
+    Shows where and when demand peaks. Partial aggregation keeps the busiest
+    zone's shuffle to one row per hour and task.
+    """
+    return summarize(
+        refined_with_zone, [F.col("PULocationID").alias("pickup_zone"), _hour()],
+        trip_count=trips(), avg_passengers=Mean("passenger_count"),
+    )

@@ -96,6 +96,17 @@ def zone_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.zone_monthly_amount(refined)
 
 
+def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean passengers per pickup zone and hour, to see where and when demand peaks."""
+    refined = refine_services(_feeds(spark, data_dir), extra_columns=["PULocationID"])
+    return indicators.zone_hourly_profile(refined)
+
+
+def vendor_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, kept and rejected per service, file month and provider."""
+    return audits.vendor_quality_summary(_feeds(spark, data_dir))
+
+
 def monthly_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90, p99 of trip total with exact trip counts per month and service."""
     return indicators.monthly_amount_quantiles(_refined(spark, data_dir))

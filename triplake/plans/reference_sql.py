@@ -345,3 +345,17 @@ LEFT JOIN latest l ON l.rn = 1 AND l.table_name = t.table_name
 
 FEED_MONTH_COUNTS_SQL = f"""
 SELECT service, source_month, CAST(rows AS BIGINT) AS rows FROM ({_FEED_COUNTS}) c"""
+
+ZONE_HOURLY_PROFILE_SQL = f"""
+WITH refined AS (
+    SELECT * FROM ({_harmonized_select("yellow_trips", "tpep", "yellow", "\n           PULocationID AS pickup_zone,")}
+    UNION ALL{_harmonized_select("green_trips", "lpep", "green", "\n           PULocationID AS pickup_zone,")}) h
+    WHERE {_PASSES})
+SELECT pickup_zone, pickup_hour, count(*) AS trip_count, {_mean2('passenger_count')} AS avg_passengers
+FROM refined GROUP BY 1, 2"""
+
+VENDOR_QUALITY_SUMMARY_SQL = f"""
+SELECT service, source_month, vendor_id, count(*) AS rows_read,
+       count(*) FILTER (WHERE {_PASSES}) AS rows_kept,
+       count(*) - count(*) FILTER (WHERE {_PASSES}) AS rows_rejected
+FROM ({HARMONIZED_TRIPS_SQL}) h GROUP BY 1, 2, 3"""
