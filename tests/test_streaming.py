@@ -127,3 +127,25 @@ def test_landing_stream_binds_drifted_files_and_keeps_the_later_file_of_a_month(
     streams.land_arrived_files(spark, [f"{inbox}/a"], "yellow", only_first.raw_path("yellow"))
     row = read_raw(spark, only_first.raw_path("yellow"), "yellow").first()
     assert (row.VendorID, row.passenger_count, row.Airport_fee, row.service) == (5, 2.0, 0.5, "yellow")
+
+
+def test_bare_monthly_files_take_their_month_from_the_name(spark):
+    from conftest import feed_frame, feed_only
+
+    from triplake.sources.raw import read_raw
+
+    layout = fresh_layout(spark, prefix="t_stream_bare")
+    inbox = f"{layout.root}/inbox/yellow"
+    rows = [dict(vendor_id=1, pickup="2023-03-02 10:00:00", dropoff="2023-03-02 10:30:00", passengers=1.0,
+                 total=5.0, source_month="2023-03-01")]
+    feed_only(feed_frame(spark, "yellow", rows), "yellow").coalesce(1).write.parquet(
+        f"{inbox}/yellow_tripdata_2023-03.parquet"
+    )
+    streams.start_raw_landing(
+        spark, inbox, "yellow", layout.raw_path("yellow"), layout.checkpoint_path("land")
+    ).awaitTermination()
+    got = [(str(r.source_month), r.total_amount) for r in read_raw(spark, layout.raw_path("yellow"), "yellow").collect()]
+    assert got == [("2023-03-01", 5.0)]
+    assert streams.month_of_path("/x/green_tripdata_2022-12.parquet/part-0.parquet").isoformat() == "2022-12-01"
+    assert streams.month_of_path("/x/no_month.parquet") is None
+    assert streams.month_of_path("/x/inbox/part-00000-1234-1201-aaaa-c000.snappy.parquet") is None

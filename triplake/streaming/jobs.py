@@ -18,6 +18,8 @@ however late they arrive, because the state kept per group is tiny.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,20 +74,47 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # Landing ---------------------------------------------------------------------------------
 
 
-def land_arrived_files(spark: SparkSession, paths: Iterable[str], service: str, raw_path: str) -> None:
+# A month in a file path, written after an underscore as in yellow_tripdata_2023-01.parquet; the last
+# match wins. The underscore keeps the hex groups of Spark's part-file names from matching.
+MONTH_IN_PATH = r"_(\d{4})-(0[1-9]|1[0-2])(?![0-9])"
+
+
+def month_of_path(path: str, pattern: str = MONTH_IN_PATH) -> dt.date | None:
+    """First day of the month named in a file path, or None."""
+    found = re.findall(pattern, path)
+    if not found:
+        return None
+    year, month = found[-1]
+    return dt.date(int(year), int(month), 1)
+
+
+def _arrived_file(spark: SparkSession, path: str, service: str, pattern: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    if MONTH_COL.lower() in (c.lower() for c in df.columns):
+        return prepare_raw(df, service)
+    month = month_of_path(path, pattern)
+    if month is None:
+        raise ValueError(f"{path} has no {MONTH_COL} column and no month in its name")
+    return prepare_raw(df, service, month)
+
+
+def land_arrived_files(
+    spark: SparkSession, paths: Iterable[str], service: str, raw_path: str, month_pattern: str = MONTH_IN_PATH
+) -> None:
     """Land the files of one micro-batch in a single write; a later file for a month wins.
 
     Each file is bound to the service schema on its own (files may drift), then
-    the bound files are unioned. When two files of the batch carry the same
-    month, only the rows of the later one are kept, as if they had been landed
-    one after the other. The month-to-file table is as small as the batch's
-    file list, so it is broadcast.
+    the bound files are unioned. A file's month is its ``source_month`` column
+    or, for a bare monthly file, the month in its name. When two files of the
+    batch carry the same month, only the rows of the later one are kept, as if
+    they had been landed one after the other. The month-to-file table is as
+    small as the batch's file list, so it is broadcast.
     """
     paths = list(paths)
     if not paths:
         return
     frames = [
-        prepare_raw(spark.read.parquet(path), service).withColumn("_arrival", F.lit(rank))
+        _arrived_file(spark, path, service, month_pattern).withColumn("_arrival", F.lit(rank))
         for rank, path in enumerate(paths)
     ]
     batch = frames[0]
@@ -106,6 +135,7 @@ def start_raw_landing(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    month_pattern: str = MONTH_IN_PATH,
 ) -> StreamingQuery:
     """Land monthly files of one service into the raw layer as they arrive.
 
@@ -127,7 +157,7 @@ def start_raw_landing(
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in batch.orderBy("modificationTime", "path").collect()]
-        land_arrived_files(batch.sparkSession, paths, service, raw_path)
+        land_arrived_files(batch.sparkSession, paths, service, raw_path, month_pattern)
 
     writer = listing.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
