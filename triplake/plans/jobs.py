@@ -10,6 +10,7 @@ landed or refined twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -132,18 +133,21 @@ def _report_status(spark: SparkSession, manifest: DataFrame, counts: list[DataFr
     else:
         all_counts = spark.createDataFrame([], "service string, source_month date, rows bigint")
     keep = [c for c in manifest.columns if c not in ("service", MONTH_COL)]
-    status = raw_layer.landing_status(manifest, all_counts).select(*keep, "service", MONTH_COL, "status", "rows")
+    status = raw_layer.landing_status(manifest, all_counts)
     request_id = F.col("request_id") if "request_id" in keep else F.lit(None).cast("bigint")
-    append_report(
-        status.select(request_id.alias("request_id"), "service", MONTH_COL, "status", "rows"),
-        layout.report_path("landing_status"),
-    )
-    return status
-
-
-def append_report(report: DataFrame, path: str) -> None:
-    """Append rows to an audit report, stamped with the time of the run."""
-    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(path)
+    path = layout.report_path("landing_status")
+    run_id = append_report(status.select(request_id.alias("request_id"), "service", MONTH_COL, "status", "rows"), path)
+    # The status is read back from the report rather than recomputed from the feeds.
+    written = spark.read.parquet(path).where(F.col("run_id") == run_id)
+    return written.select(*keep, "service", MONTH_COL, "status", "rows")
+
+
+def append_report(report: DataFrame, path: str) -> str:
+    """Append rows to an audit report, stamped with a new run id and the time; returns the run id."""
+    run_id = uuid.uuid4().hex
+    stamped = report.withColumns({"run_id": F.lit(run_id), "reported_at": F.current_timestamp()})
+    stamped.write.mode("append").parquet(path)
+    return run_id
 
 
 def land_requests(
