@@ -149,3 +149,23 @@ def test_bare_monthly_files_take_their_month_from_the_name(spark):
     assert streams.month_of_path("/x/green_tripdata_2022-12.parquet/part-0.parquet").isoformat() == "2022-12-01"
     assert streams.month_of_path("/x/no_month.parquet") is None
     assert streams.month_of_path("/x/inbox/part-00000-1234-1201-aaaa-c000.snappy.parquet") is None
+
+
+def test_indicator_stream_keeps_its_state_across_a_restart(spark):
+    feeds = golden_feeds(spark)
+    layout = fresh_layout(spark, prefix="t_stream_state")
+    path, checkpoint = f"{layout.root}/amount", layout.checkpoint_path("amount")
+    deliver(feeds, layout.root, "yellow", "2023-01-01")
+    deliver(feeds, layout.root, "green", "2023-05-01")
+    streams.start_result_table(
+        streams.monthly_amount_stream(sources(spark, layout.root)), streams.overwrite_parquet(path), checkpoint
+    ).awaitTermination()
+    partial = rows(spark.read.parquet(path))
+    for month in ("2023-04-01", "2023-05-01"):
+        deliver(feeds, layout.root, "yellow", month)
+    streams.start_result_table(
+        streams.monthly_amount_stream(sources(spark, layout.root)), streams.overwrite_parquet(path), checkpoint
+    ).awaitTermination()
+    final = rows(spark.read.parquet(path))
+    assert final != partial
+    assert final == rows(indicators.monthly_amount(refine_services(feeds)))
