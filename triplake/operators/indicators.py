@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.aggregates import Agg, Mean, Sum, summarize, trips
+from ..functions.aggregates import Mean, Sum, summarize, trips
 from ..functions.columns import in_months, iso_weekday, month_label, month_start
 
 
@@ -113,18 +113,28 @@ def zone_monthly_amount(refined_with_zone: DataFrame) -> DataFrame:
     )
 
 
-def monthly_amount_quantiles(refined: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def monthly_amount_quantiles(refined: DataFrame, k: int = 2000, salts: int = 32) -> DataFrame:
     """Exact trip count and approximate p50, p90, p99 of trip total per pickup month and service.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per group, built
-    partially in each task, so no group is ever gathered in one place; with
-    ``accuracy`` 10,000 the rank error is at most n/10,000, far inside 1% of n.
+    Quantiles come from KLL sketches, which are small and mergeable. Each scan
+    task builds one sketch per group; the sketches are merged in two levels,
+    first per (group, task number modulo ``salts``) and then per group, so a
+    group holding a third of all trips is merged by ``salts`` tasks instead of
+    one. With ``k`` = 2000 the rank error is about 0.15% of the group size (99%
+    confidence), well inside 1%; a group of at most ``k`` trips is exact. The
+    quantiles are values that occur in the group.
     """
-    q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
-    agg = summarize(refined, [_trip_month(), "service"], trip_count=trips(), _q=Agg(q))
-    return agg.select(
+    keys = [_trip_month(), "service"]
+    partial = refined.groupBy(*keys, (F.spark_partition_id() % salts).alias("_salt")).agg(
+        F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_double("total_amount", F.lit(k)).alias("_sketch")
+    )
+    merged = partial.groupBy("trip_month", "service").agg(
+        F.sum("_n").alias("trip_count"), F.kll_merge_agg_double("_sketch").alias("_sketch")
+    )
+    return merged.select(
         "trip_month", "service", "trip_count",
-        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
+        *[F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias(name)
+          for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))],
     )
 
 
