@@ -144,7 +144,8 @@ def test_bare_monthly_files_take_their_month_from_the_name(spark):
     streams.start_raw_landing(
         spark, inbox, "yellow", layout.raw_path("yellow"), layout.checkpoint_path("land")
     ).awaitTermination()
-    got = [(str(r.source_month), r.total_amount) for r in read_raw(spark, layout.raw_path("yellow"), "yellow").collect()]
+    raw = read_raw(spark, layout.raw_path("yellow"), "yellow")
+    got = [(str(r.source_month), r.total_amount) for r in raw.collect()]
     assert got == [("2023-03-01", 5.0)]
     assert streams.month_of_path("/x/green_tripdata_2022-12.parquet/part-0.parquet").isoformat() == "2022-12-01"
     assert streams.month_of_path("/x/no_month.parquet") is None

@@ -218,7 +218,8 @@ WHERE source_month BETWEEN DATE '2023-01-01' AND DATE '2023-05-01'
 GROUP BY 1, 2""")
 
 _FEED_COUNTS = """
-    SELECT 'yellow' AS service, CAST(source_month AS DATE) AS source_month, count(*) AS rows FROM yellow_trips GROUP BY ALL
+    SELECT 'yellow' AS service, CAST(source_month AS DATE) AS source_month, count(*) AS rows
+    FROM yellow_trips GROUP BY ALL
     UNION ALL
     SELECT 'green', CAST(source_month AS DATE), count(*) FROM green_trips GROUP BY ALL"""
 
@@ -262,6 +263,7 @@ SELECT CAST(VendorID AS BIGINT) AS VendorID,
        CAST(source_month AS DATE) AS source_month
 FROM yellow_redelivered"""
 
+
 def _month_bound(col: str) -> str:
     """A DD/MM/YYYY (real date, day ignored) or YYYY-MM bound as the first day of its month, else NULL."""
     return f"""CASE WHEN regexp_full_match(trim({col}), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
