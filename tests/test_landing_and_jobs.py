@@ -215,3 +215,25 @@ def test_landing_monthly_files_by_template(spark, golden, scratch):
     assert cli.main(["land", "--lake", lake, "--template", template, "--start", "2023-05", "--end", "2023-05"]) == 0
     assert _raw_counts(spark, LakeLayout(root=lake)) == {("yellow", dt.date(2023, 5, 1)): 1,
                                                          ("green", dt.date(2023, 5, 1)): 5}
+
+
+def test_command_line_lands_requests(spark, golden, scratch):
+    from triplake import cli
+    from triplake.layout import LakeLayout
+    from triplake.sources.requests import REQUEST_COLUMNS
+
+    feeds_dir = f"{scratch}/feeds"
+    for service, df in golden.items():
+        df.write.parquet(f"{feeds_dir}/{service}_trips.parquet")
+    # Landing requests made up for the test: one valid, one reversed.
+    t0 = dt.datetime(2023, 7, 1)
+    spark.createDataFrame([(1, t0, "2023-05", "2023-05", None), (2, t0, "2023-05", "2023-01", ["green"])],
+                          REQUEST_COLUMNS).write.parquet(f"{scratch}/requests")
+    lake = f"{scratch}/lake"
+    assert cli.main(["land", "--lake", lake, "--feeds", feeds_dir, "--requests", f"{scratch}/requests"]) == 0
+    layout = LakeLayout(root=lake)
+    assert _raw_counts(spark, layout) == {("yellow", dt.date(2023, 5, 1)): 1, ("green", dt.date(2023, 5, 1)): 5}
+    rejected = spark.read.parquet(layout.report_path("rejected_requests")).collect()
+    assert [(r.request_id, r.reason) for r in rejected] == [(2, "reversed_range")]
+    with pytest.raises(SystemExit):
+        cli.main(["land", "--lake", lake, "--feeds", feeds_dir])

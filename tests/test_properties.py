@@ -36,3 +36,25 @@ def test_refine_is_exactly_the_harmonised_rows_that_pass(spark, data_root):
         passing = harmonize_services(feeds).where(refined_passes())
         assert refined.exceptAll(passing).count() == 0
         assert passing.exceptAll(refined).count() == 0
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.permutations(list(range(6))), st.lists(st.booleans(), min_size=6, max_size=6))
+def test_binding_by_name_ignores_column_order_and_case(spark, order, upper):
+    import datetime as dt
+
+    from triplake.sources.feeds import enforce_schema
+
+    # A made-up drifted file: the same six fields in any order and letter case.
+    fields = [
+        ("VendorID", "int", 2), ("tpep_pickup_datetime", "timestamp_ntz", dt.datetime(2023, 1, 2, 3, 4)),
+        ("passenger_count", "bigint", 3), ("total_amount", "double", 12.5), ("Airport_fee", "double", 1.25),
+        ("source_month", "date", dt.date(2023, 1, 1)),
+    ]
+    chosen = [fields[i] for i in order]
+    names = [n.upper() if up and n != "source_month" else n.lower() for (n, _, _), up in zip(chosen, upper)]
+    schema = ", ".join(f"{n} {t}" for n, (_, t, _) in zip(names, chosen))
+    df = spark.createDataFrame([tuple(v for _, _, v in chosen)], schema)
+    row = enforce_schema(df, "yellow").first()
+    assert (row.VendorID, row.passenger_count, row.total_amount, row.Airport_fee) == (2, 3.0, 12.5, 1.25)
+    assert row.tpep_pickup_datetime == dt.datetime(2023, 1, 2, 3, 4) and row.source_month == dt.date(2023, 1, 1)

@@ -2,6 +2,7 @@
 
     spark-submit triplake/cli.py land    --feeds F --lake L --start 01/01/2023 --end 01/05/2023 --services yellow green
     spark-submit triplake/cli.py land    --template 'F/{service}_tripdata_{month}.parquet' --lake L --start .. --end ..
+    spark-submit triplake/cli.py land    --requests R --feeds F --lake L
     spark-submit triplake/cli.py refine  --lake L [--services green] [--months 2023-01 ...] [--docs D]
     spark-submit triplake/cli.py publish --lake L [--docs D]
     spark-submit triplake/cli.py run     --feeds F --lake L --start 2023-01 --end 2023-05 [--docs D]
@@ -39,8 +40,9 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--feeds", help="folder with <service>_trips.parquet feed tables")
             if name == "land":
                 source.add_argument("--template", help="monthly file path with {service} and {month} (yyyy-MM) slots")
-            p.add_argument("--start", required=True, help="DD/MM/YYYY or YYYY-MM")
-            p.add_argument("--end", required=True, help="DD/MM/YYYY or YYYY-MM")
+                p.add_argument("--requests", help="Parquet table of landing requests (instead of --start/--end)")
+            p.add_argument("--start", required=name == "run", help="DD/MM/YYYY or YYYY-MM")
+            p.add_argument("--end", required=name == "run", help="DD/MM/YYYY or YYYY-MM")
         if name in ("land", "refine", "run"):
             p.add_argument("--services", nargs="*", help="services (default: all)")
         if name == "refine":
@@ -53,7 +55,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"triplake-{args.command}").getOrCreate()
     layout = LakeLayout(root=args.lake.rstrip("/"), refined_db=args.refined_db, trusted_db=args.trusted_db)
     docs = spark.read.parquet(args.docs) if args.docs else None
-    if args.command == "land" and args.template:
+    if args.command == "land" and (args.requests is None) == (args.start is None or args.end is None):
+        raise SystemExit("land needs either --requests or both --start and --end")
+    if args.command == "land" and args.requests:
+        if not args.feeds:
+            raise SystemExit("landing requests reads feed tables: pass --feeds")
+        requests = spark.read.parquet(args.requests)
+        status = jobs.land_requests(spark, requests, read_feed_tables(spark, args.feeds), layout)
+        status.orderBy("request_id", "service", "source_month").show(1000, truncate=False)
+    elif args.command == "land" and args.template:
         manifest = jobs.request_months(spark, args.start, args.end, args.services or None)
         status = jobs.land_files(spark, args.template, manifest, layout)
         status.orderBy("service", "source_month").show(1000, truncate=False)

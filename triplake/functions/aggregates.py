@@ -39,8 +39,8 @@ def _split(x: Column, scale: int) -> tuple[Column, Column]:
 
 
 @dataclass(frozen=True)
-class Mean:
-    """Mean of a column, ignoring NULLs, rounded half up (away from zero) to ``scale`` places."""
+class _CentParts:
+    """Aggregates shared by exact means and sums: whole units, residual and count."""
 
     column: str | Column
     scale: int = 2
@@ -54,35 +54,31 @@ class Mean:
             F.count(x).alias(f"{name}__n"),
         ]
 
+    @staticmethod
+    def _columns(name: str) -> tuple[Column, Column, Column]:
+        return F.col(f"{name}__units"), F.col(f"{name}__residual"), F.col(f"{name}__n")
+
+
+@dataclass(frozen=True)
+class Mean(_CentParts):
+    """Mean of a column, ignoring NULLs, rounded half up (away from zero) to ``scale`` places."""
+
     def finish(self, name: str) -> Column:
-        s, r, n = F.col(f"{name}__units"), F.col(f"{name}__residual"), F.col(f"{name}__n")
+        s, r, n = self._columns(name)
         unit = float(10 ** self.scale)
-        a = F.abs(s)
         whole = F.expr(f"abs(`{name}__units`) div `{name}__n`")
-        bump = F.when(2 * (a - whole * n) >= n, F.lit(1)).otherwise(F.lit(0))
+        bump = F.when(2 * (F.abs(s) - whole * n) >= n, F.lit(1)).otherwise(F.lit(0))
         exact = (F.signum(s) * (whole + bump)) / F.lit(unit)
         approx = F.round((s / F.lit(unit) + r) / n, self.scale)
         return F.when(n == 0, F.lit(None).cast("double")).when(r == 0, exact).otherwise(approx)
 
 
 @dataclass(frozen=True)
-class Sum:
+class Sum(_CentParts):
     """Sum of a column, unrounded; exact for values with at most ``scale`` decimals."""
 
-    column: str | Column
-    scale: int = 2
-
-    def parts(self, name: str) -> list[Column]:
-        x = _col(self.column).cast("double")
-        units, residual = _split(x, self.scale)
-        return [
-            F.sum(units).alias(f"{name}__units"),
-            F.sum(residual).alias(f"{name}__residual"),
-            F.count(x).alias(f"{name}__n"),
-        ]
-
     def finish(self, name: str) -> Column:
-        s, r, n = F.col(f"{name}__units"), F.col(f"{name}__residual"), F.col(f"{name}__n")
+        s, r, n = self._columns(name)
         return F.when(n == 0, F.lit(None).cast("double")).otherwise(s / F.lit(float(10 ** self.scale)) + r)
 
 
