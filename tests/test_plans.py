@@ -57,3 +57,14 @@ def test_reprocessing_a_month_reads_only_that_raw_folder(spark, golden):
     batch = jobs.refined_batch(spark, layout, ["yellow"], months=[dt.date(2023, 1, 1)])
     text = plan(batch)
     assert re.search(r"PartitionFilters: \[[^\]]*source_month#\d+ (IN \(|= )2023-01-01", text)
+
+
+def test_landing_pushes_its_month_list_to_the_feed_scan(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from triplake.sources.raw import prepare_raw
+
+    feeds = read_feed_tables(spark, sf_small)
+    months = [dt.date(2023, m, 1) for m in range(1, 4)]
+    text = plan(prepare_raw(feeds["yellow"].where(F.col("source_month").isin(months)), "yellow"))
+    assert "PushedFilters: [In(source_month, [2023-01-01,2023-02-01,2023-03-01])]" in text
