@@ -13,7 +13,7 @@ from triplake.operators import indicators
 from triplake.operators.refine import refine_services
 from triplake.plans import jobs
 from triplake.schemas import MONTHLY_AMOUNT, YELLOW_FEED
-from triplake.sources.feeds import enforce_schema, read_monthly_files
+from triplake.sources.feeds import enforce_schema, read_feed_tables, read_monthly_files
 from triplake.sources.raw import raw_content, read_raw
 
 
@@ -237,3 +237,34 @@ def test_command_line_lands_requests(spark, golden, scratch):
     assert [(r.request_id, r.reason) for r in rejected] == [(2, "reversed_range")]
     with pytest.raises(SystemExit):
         cli.main(["land", "--lake", lake, "--feeds", feeds_dir])
+
+
+@pytest.mark.parametrize("delay", [0.2, 0.6, 1.2])
+def test_a_refine_write_cancelled_midway_is_finished_by_a_rerun(spark, sf_small, delay):
+    import threading
+
+    feeds = read_feed_tables(spark, sf_small)
+    clean = fresh_layout(spark, prefix="t_cancel_clean")
+    jobs.refine_job(spark, clean, sources=feeds)
+    layout = fresh_layout(spark, prefix="t_cancel")
+    jobs.refine_job(spark, layout, sources=golden_feeds(spark))
+    sc = spark.sparkContext
+    group = f"cancel-{delay}"
+    sc.setJobGroup(group, "refine stopped part-way", interruptOnCancel=True)
+    timer = threading.Timer(delay, lambda: sc.cancelJobGroup(group))
+    timer.start()
+    try:
+        jobs.refine_job(spark, layout, sources=feeds)
+    except Exception:
+        pass
+    finally:
+        timer.cancel()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs.refine_job(spark, layout, sources=feeds)
+    got = jobs.read_refined(spark, layout)
+    # Golden partitions the full run does not touch keep their rows; all others equal a clean run.
+    touched = {(r.service, r.source_month) for r in jobs.read_refined(spark, clean)
+               .select("service", "source_month").distinct().collect()}
+    mine = got.where(F.struct("service", "source_month").isin([F.struct(F.lit(s), F.lit(m)) for s, m in touched]))
+    assert mine.exceptAll(jobs.read_refined(spark, clean)).count() == 0
+    assert jobs.read_refined(spark, clean).exceptAll(mine).count() == 0
