@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one layer job from command-line arguments; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"triplake-{args.command}").getOrCreate()
     layout = LakeLayout(root=args.lake.rstrip("/"), refined_db=args.refined_db, trusted_db=args.trusted_db)

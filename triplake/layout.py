@@ -63,6 +63,7 @@ class LakeLayout:
 
 
 def quote_identifier(name: str) -> str:
+    """A Spark SQL identifier in backticks, with embedded backticks doubled."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -247,6 +247,7 @@ def refine_job(
 
 
 def read_refined(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """The refined trips table of a lake."""
     return spark.table(layout.table_name(REFINED_TRIPS))
 
 
@@ -277,6 +278,8 @@ def publish_job(
 
 @dataclass
 class Step:
+    """One named, idempotent step of the end-to-end job."""
+
     name: str
     run: Callable[[], object]
 

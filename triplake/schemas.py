@@ -97,6 +97,8 @@ def raw_schema(service: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """A published column: name, SQL type and built-in comment."""
+
     name: str
     ddl_type: str
     comment: str = ""

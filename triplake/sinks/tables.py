@@ -40,11 +40,13 @@ def _comment_clause(text: str | None) -> str:
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database (namespace) if it is missing, optionally at a given location."""
     loc = f" LOCATION {sql_string(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(name)}{loc}")
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether a (possibly quoted) qualified table name exists in the catalog."""
     return spark.catalog.tableExists(table.replace("`", ""))
 
 

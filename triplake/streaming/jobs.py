@@ -202,14 +202,17 @@ def read_refined_output(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def monthly_amount_stream(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Running mean trip total per pickup month and service over streaming feeds."""
     return indicators.monthly_amount(refined_stream(sources))
 
 
 def hourly_passengers_stream(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Running mean passengers per pickup hour over streaming feeds."""
     return indicators.hourly_passengers(refined_stream(sources))
 
 
 def quality_summary_stream(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Running counts of rows read, kept and rejected per service and file month."""
     return audits.quality_summary(sources)
 
 
