@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from .storage import table
-from .words import Words, binaries, text_blocks
+from .words import Words, binaries, ragged, text_blocks
 
 #: The vocabulary file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -77,12 +77,6 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Indices starts[k], starts[k] + 1, ... for sizes[k] places, one k after the other."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
-
-
 class Codec:
     """Encodes and decodes blocks of texts by one vocabulary; remembers the pieces it has met."""
 
@@ -142,7 +136,7 @@ class Codec:
                 sizes = np.where(whole >= 0, 1, [len(p) for p in some])
                 tokens = np.repeat(whole, sizes)
                 tokens[tokens < 0] = self.single[np.frombuffer(b"".join(p for p, w in zip(some, whole, strict=True) if w < 0), np.uint8)]
-                rows = {"piece": np.repeat(np.arange(len(some)), sizes), "pos": _ragged(np.zeros(len(some), int), sizes), "token": tokens}
+                rows = {"piece": np.repeat(np.arange(len(some)), sizes), "pos": ragged(np.zeros(len(some), int), sizes), "token": tokens}
                 self.db.register("pieces", pa.table({name: pa.array(v, pa.int32()) for name, v in rows.items()}))
                 out = self.db.sql(_ENCODE.format(contract=contract)).to_arrow_table().combine_chunks()
                 ids, decoded = out["ids"].combine_chunks(), out["decoded"].cast(pa.large_binary()).combine_chunks()
@@ -156,7 +150,7 @@ class Codec:
         if len(self.hashes) > KNOWN_PIECES:
             self._forget()
         split = [self.pieces(*block) for block in blocks]
-        hashed = [words.hashes() for words in split]
+        hashed = [words.hashes for words in split]
         new: dict[int, bytes] = {}
         for words, hashes in zip(split, hashed, strict=True):
             distinct, where = np.unique(hashes, return_index=True)
@@ -177,7 +171,7 @@ class Codec:
             out = []
             for values, bounds in ((self.ids, self.id_bounds), (self.bytes, self.byte_bounds)):
                 sizes = bounds[at + 1] - bounds[at]
-                out += [values[_ragged(bounds[at], sizes)], np.append(0, np.cumsum(sizes))[words.bounds]]
+                out += [values[ragged(bounds[at], sizes)], np.append(0, np.cumsum(sizes))[words.bounds]]
             yield tuple(out)
 
 

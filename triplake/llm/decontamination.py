@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .fm_index import FmIndex
 from .storage import table
-from .words import LOWER, NON_ALPHANUMERIC, Words, split, text_blocks
+from .words import LOWER, NON_ALPHANUMERIC, Words, ragged, split, text_blocks
 
 #: Words of a phrase; an item with fewer is one phrase.
 PHRASE_WORDS = 13
@@ -50,7 +50,7 @@ def phrases_of(item_ids: list, texts: list[str | None]) -> Phrases:
     """All runs of ``PHRASE_WORDS`` words of each item, or the whole of a shorter one."""
     hashes, bounds = [np.zeros(0, np.uint64)], [0]
     for _, words in _words(pa.array(texts, pa.string())):
-        hashes.append(words.hashes())
+        hashes.append(words.hashes)
         bounds.extend((bounds[-1] + words.bounds[1:]).tolist())
     vocabulary, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
     rows: dict[bytes, set[int]] = {}
@@ -74,10 +74,16 @@ def _find(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     stop = len(phrases.vocabulary)
     if not stop or not len(words):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    hashes = words.hashes()
+    hashes = words.hashes
     symbols = np.minimum(np.searchsorted(phrases.vocabulary, hashes), stop - 1)
     symbols[phrases.vocabulary[symbols] != hashes] = stop
-    # A stop before each text, and one for each run of words that no item has.
+    # No phrase fits into a run of known words shorter than the shortest phrase.
+    edge = np.ones(len(words) + 1, dtype=bool)
+    edge[1:-1] = (symbols[1:] == stop) != (symbols[:-1] == stop)
+    edge[words.bounds] = True
+    sizes = np.diff(np.flatnonzero(edge))
+    symbols[np.repeat(sizes < phrases.lengths.min(), sizes)] = stop
+    # A stop before each text, and one for each run of other words.
     heads = words.bounds[:-1][words.counts > 0]
     symbols, word = np.insert(symbols, heads, stop), np.insert(np.arange(len(words)), heads, -1)
     symbols, word = np.append(symbols, stop), np.append(word, -1)
@@ -86,8 +92,7 @@ def _find(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     index = FmIndex(symbols[kept], stop)
     first, end = index.search(phrases.words, phrases.lengths)
     sizes = end - first
-    rows = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-    return np.repeat(np.arange(len(sizes)), sizes), word[kept][index.locate(rows)]
+    return np.repeat(np.arange(len(sizes)), sizes), word[kept][index.locate(ragged(first, sizes))]
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,7 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word."""
         size = len(self.data)
@@ -80,7 +82,7 @@ class Words:
         first = np.arange(max(len(self) - n + 1, 0))
         last_text = np.repeat(self.bounds[1:], self.counts)
         first = first[first + n <= last_text[: len(first)]]
-        return first, sequence_hashes(self.hashes(), n)[first]
+        return first, sequence_hashes(self.hashes, n)[first]
 
 
 def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -121,6 +123,12 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         row = end
 
 
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices starts[k], starts[k] + 1, ... for sizes[k] places, one k after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
 def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column whose k-th value is the bytes of values[bounds[k]:bounds[k + 1]]."""
     offsets = np.asarray(bounds, dtype=np.int64) * values.dtype.itemsize
