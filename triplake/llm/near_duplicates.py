@@ -1,13 +1,13 @@
 """Groups of near-duplicate documents: those linked by a Jaccard similarity of 0.8 or more.
 
 The product of the document by shingle matrix with its transpose would give every overlap. It is
-taken in two blocks. The first holds, of each document, only its rarest shingles, as many as two
-documents must share one of to be similar (the size-derived bound); pairs without an overlap there
-are never formed. The second block counts the whole overlap of the pairs that are left.
+taken in two blocks. The first holds, of each document, only its rarest shingles, as many as must
+include one that a similar document shares (the size-derived bound); pairs that do not meet there,
+or whose sizes differ too much, are discarded. The second counts the whole overlap of the others.
 
-Documents with one set of shingles are one row of the matrix. A shingle with very many rows would
-pair all of them; so each row is first paired with a few others of the shingle only, and what
-links is merged into components. Then rows of different components are paired until none are left.
+Documents with equal sets are one row of the matrix. A shingle that very many rows hold would pair
+all of them, so each row is first paired with one other only, the pivot that it meets most often.
+What links is merged into components, and then only rows of different components are paired.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import saved, table
-from .words import LOWER, Words, binaries, sequence_hashes, split, text_blocks
+from .words import LOWER, binaries, mix, sequence_hashes, split, text_blocks
 
 SHINGLE_WORDS = 5
 #: Two documents link when 100 * shared shingles >= SIMILAR * all their shingles.
@@ -30,42 +30,149 @@ SIMILAR = 80
 #: A shingle is common when one batch of documents holds it this often; at most COMMON_LIMIT are told apart.
 COMMON_IN_BATCH = 4
 COMMON_LIMIT = 1 << 18
-#: Rows of one shingle that are paired with each other at once.
-BLOCK_ROWS = 16
+#: Most document ids that are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1 << 20
 
-
-def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text in order of their hash, and the texts' bounds in them."""
-    first, hashes = words.windows(SHINGLE_WORDS)
-    owner = np.searchsorted(words.bounds, first, side="right") - 1
-    for n in range(1, SHINGLE_WORDS):  # a shorter text is one shingle
-        short = np.flatnonzero(words.counts == n)
-        if len(short):
-            owner = np.append(owner, short)
-            hashes = np.append(hashes, sequence_hashes(words.hashes, n)[words.bounds[short]])
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
-    new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[: len(owner)]
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(words.bounds)))
+# A text's number in its block and its shingle's hash share one sort key.
+_HASH_BITS = 52
+_BLOCK_ROWS = 1 << (63 - _HASH_BITS)
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for row, _, data, bounds in text_blocks(texts):
-        yield row, *_shingles(split(LOWER[data], bounds))
+    """Per block of texts its first row, the distinct shingles of each text by hash, and the texts' bounds in them."""
+    for row, _, data, bounds in text_blocks(texts, block_rows=_BLOCK_ROWS):
+        words = split(LOWER[data], bounds)
+        first, hashes = words.windows(SHINGLE_WORDS)
+        owner = np.repeat(np.arange(len(bounds) - 1), words.counts)[first]
+        for n in range(1, SHINGLE_WORDS):  # a shorter text is one shingle
+            short = np.flatnonzero(words.counts == n)
+            if len(short):
+                owner = np.append(owner, short)
+                hashes = np.append(hashes, sequence_hashes(words.hashes, n)[words.bounds[short]])
+        keys = np.sort(owner << _HASH_BITS | (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+        yield row, keys & ((1 << _HASH_BITS) - 1), np.searchsorted(keys, np.arange(len(bounds)) << _HASH_BITS)
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = np.sort(np.concatenate([h for _, h, _ in _sets(batch["text"])] or [np.zeros(0, np.uint64)]))
+        hashes = np.sort(np.concatenate([np.zeros(0, np.int64), *(shingles for _, shingles, _ in _sets(batch["text"]))]))
         starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
         counts = np.diff(np.append(starts, len(hashes)))
         often = counts >= COMMON_IN_BATCH
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[starts[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[starts[often]]), pa.array(counts[often])], ["shingle", "n"])
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Hashes of common shingles, rarest first. Any order gives the same links; this one keeps
-    what many documents share out of the rarest shingles of most."""
+    """Hashes of common shingles, in order of their hash. Which ones are here changes no link; they are
+    only kept out of the rarest shingles of most documents."""
     counted = docs.select("text").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_LIMIT).toArrow()
-    return top["shingle"].to_numpy()[::-1].view(np.uint64)
+    return np.sort(counted.orderBy(F.desc("n"), "shingle").limit(COMMON_LIMIT).toArrow()["shingle"].to_numpy())
+
+
+def _rare(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.append(shared.value, -1)
+        for batch in batches:
+            for row, shingles, bounds in _sets(batch["text"]):
+                sizes = np.diff(bounds)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                often = common[np.searchsorted(common[:-1], shingles)] == shingles
+                # The order of shingles is: rare before common, then by hash.
+                order = np.concatenate([np.flatnonzero(~often), np.flatnonzero(often)])
+                order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
+                kept = np.arange(len(owner)) - bounds[owner] < (sizes - -(-SIMILAR * sizes // 100) + 1)[owner]
+                chosen = order[kept]
+                sums = [
+                    np.diff(np.append(np.uint64(0), np.cumsum(mix(shingles.view(np.uint64) + np.uint64(k))))[bounds]).view(np.int64)
+                    for k in (1, 1 << 60)
+                ]
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(owner[kept], np.arange(len(bounds))), pa.int32()), pa.array(shingles[chosen])
+                )
+                columns = [batch["doc_id"].slice(row, len(sizes)), pa.array(sizes, pa.int64()), *map(pa.array, sums), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "s1", "s2", "rare"])
+
+    return rare
+
+
+def _some(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on doc_id; the ids go to every task only when they are few."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, shingles, bounds in _sets(batch["text"]):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(bounds) - 1), binaries(shingles, bounds)], ["doc_id", "shingles"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        linked = []
+        for left, right in zip(batch["left"], batch["right"], strict=True):
+            a, b = np.frombuffer(left.as_buffer(), np.int64), np.frombuffer(right.as_buffer(), np.int64)
+            both = np.sort(np.concatenate([a, b]))
+            overlap = int((both[1:] == both[:-1]).sum())
+            linked.append(100 * overlap >= SIMILAR * (len(both) - overlap))
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of doc_ids that are similar, by their whole sets."""
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = saved(_some(docs, ids, "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary"))
+    left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(side)) for k, side in (("a", "left"), ("b", "right")))
+    return saved(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_similar, "a long, b long"))
+
+
+def _sizes_fit(a: str, b: str) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR
+
+
+def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Enough links (a, b) between documents with different sets to connect every group."""
+    postings = rows.select("doc_id", "n", F.explode("rare").alias("shingle"))
+    held = postings.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("pivot"), F.max("doc_id").alias("last"))
+    postings = saved(postings.join(held.where("pivot.doc_id < last").select("shingle", "pivot"), "shingle"))
+
+    met = postings.where("doc_id <> pivot.doc_id").where(_sizes_fit("n", "pivot.n")).groupBy("doc_id", "pivot.doc_id").count()
+    met = met.toDF("a", "b", "times").groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+    links = linked_pairs(docs, saved(met))
+
+    merged = connected_components(links).toDF("doc_id", "component")
+    postings = saved(
+        postings.drop("pivot").join(merged, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    # Per shingle, all rows outside its largest component meet all rows of other components.
+    sizes = postings.groupBy("shingle", "component").count()
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("k"))
+    outside = postings.join(largest.where("k > 1"), "shingle").where("component <> largest")
+    a, b = outside.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "component"))), postings
+    across = a.join(b, "shingle").where("component <> component_a").where(_sizes_fit("n", "n_a"))
+    across = across.select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b")).distinct()
+    return links.union(linked_pairs(docs, saved(across)))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row (doc_id, n_shingles, component_id) per document; a group's id is its smallest doc_id.
+
+    A document's set holds its runs of ``SHINGLE_WORDS`` words with A-Z in lower case; a shorter text
+    is one run. A null text, or one without words, has an empty set and is alone. Rows with one
+    doc_id stay and share a group; other columns are not read.
+    """
+    docs = docs.select("doc_id", "text")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    rows = saved(docs.mapInArrow(_rare(common), "doc_id long, n long, s1 long, s2 long, rare array<long>"))
+    same = rows.where("n > 0").groupBy("s1", "s2").agg(F.min("doc_id").alias("first"))
+    sets = saved(rows.select("doc_id", "n", "s1", "s2").join(same, ["s1", "s2"], "left"))
+    copies = sets.where("doc_id <> first").select("doc_id").distinct()
+    merged = connected_components(_links(docs, _some(rows.where("n > 0"), saved(copies), "left_anti"))).toDF("first", "component")
+    return sets.join(merged, "first", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")
+    )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the near-duplicates among all documents of a data folder."""
+    return near_duplicates(table(spark, folder, "documents"))

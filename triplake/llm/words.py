@@ -107,7 +107,9 @@ def split(data: np.ndarray, text_bounds: np.ndarray, separators: np.ndarray = SP
     return Words(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(
+    texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int | None = None
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, text bounds) for blocks of rows; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -118,7 +120,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1)
-        end = min(end, len(texts))
+        end = min(end, len(texts), row + (block_rows or len(texts)))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
