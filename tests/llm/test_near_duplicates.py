@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from triplake.llm import near_duplicates as module
+from triplake.llm import storage
 from triplake.llm.near_duplicates import near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,12 +48,18 @@ def docs():
     return rows + [(2009, "a b a b a b"), (2009, "a b a b a b")]
 
 
-@pytest.mark.parametrize("common", [4, 10**6])
-def test_groups_against_all_pairs(spark, docs, monkeypatch, common):
-    monkeypatch.setattr(module, "BROADCAST_IDS", common)
+@pytest.mark.parametrize("most", [4, 10**6])
+def test_groups_against_all_pairs(spark, docs, monkeypatch, most):
+    monkeypatch.setattr(storage, "BROADCAST_IDS", most)
     frame = spark.createDataFrame([(*row, 1) for row in docs], "doc_id long, text string, n int").repartition(3)
     assert sorted(tuple(r) for r in near_duplicates(frame).collect()) == expected(docs)
 
 
+def test_many_short_texts(spark):
+    frame = spark.range(9000).selectExpr("id as doc_id", "concat('word ', id div 3) as text").coalesce(1)
+    rows = near_duplicates(frame).collect()
+    assert all(r.n_shingles == 1 and r.component_id == r.doc_id // 3 * 3 for r in rows) and len(rows) == 9000
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -116,6 +116,17 @@ def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:
     return [r.text for r in rows], [r.lang for r in rows]
 
 
+def _predicted(model: LanguageModel | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and likelihood of each text."""
+    languages, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+    if model is not None and len(texts):
+        lettered = pc.match_substring_regex(texts.fill_null(""), r"\pL").to_numpy(zero_copy_only=False)
+        likely = np.concatenate([model.predict(rows) for rows in ngram_rows(texts)])
+        languages = np.where(lettered, np.array(model.languages, dtype=object)[likely.argmax(axis=1)], UNKNOWN)
+        scores = np.where(lettered, likely.max(axis=1), 0.0)
+    return languages, scores
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """One row (doc_id, lang_pred, score, ambiguous) per document, from its text alone.
 
@@ -126,21 +137,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            texts = batch["text"]
-            lettered = pc.match_substring_regex(texts.fill_null(""), r"\pL").to_numpy(zero_copy_only=False)
-            languages, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-            if model is not None and len(texts):
-                likely = np.concatenate([model.predict(rows) for rows in ngram_rows(texts)])
-                languages = np.where(lettered, np.array(model.languages, dtype=object)[likely.argmax(axis=1)], UNKNOWN)
-                scores = np.where(lettered, likely.max(axis=1), 0.0)
+            languages, scores = _predicted(shared.value, batch["text"])
             columns = [batch["doc_id"], pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(scores < AMBIGUOUS_BELOW)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "ambiguous"])
 
     return docs.select("doc_id", "text").mapInArrow(identify, SCHEMA)
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The documents, all columns, whose text has a clear language (see ``identify_languages``)."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_predicted(shared.value, batch["text"])[1] >= AMBIGUOUS_BELOW))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def learned_model(docs: DataFrame) -> LanguageModel | None:
     """Model from a bounded labelled sample of documents; none without labels."""
     texts, labels = labelled_sample(docs)

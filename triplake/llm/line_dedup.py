@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,40 +105,49 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     ).mapInArrow(_extended, "doc_id long, start int, end int")
 
 
+def _kept(text: str, runs: list[dict]) -> tuple[str, int]:
+    """A text without runs of its lines, and how many lines go. A line without a word goes with the one before it."""
+    lines = text.split("\n")
+    number = np.cumsum([bool(line.strip(" \t\v\f\r")) for line in lines])
+    removed = np.zeros(int(number[-1]) + 1, dtype=bool)
+    for run in runs:
+        removed[run["start"] + 1 : run["end"] + 1] = True
+    return "\n".join(line for line, out in zip(lines, removed[number], strict=True) if not out), int(removed.sum())
+
+
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, totals, gone = batch["text"].to_pylist(), [], []
-        for k, runs in enumerate(batch["runs"].to_pylist()):
-            lines = (texts[k] or "").split("\n")
-            # A line without a word goes with the one before it.
-            number = np.cumsum([any(c not in " \t\v\f\r" for c in line) for line in lines])
-            removed = np.zeros(int(number[-1]) + 1, dtype=bool)
-            for run in runs or []:
-                removed[run["start"] + 1 : run["end"] + 1] = True
-            totals.append(len(removed) - 1)
-            gone.append(int(removed.sum()))
-            if runs:
-                texts[k] = "\n".join(line for line, out in zip(lines, removed[number], strict=True) if not out)
-        columns = {name: batch[name] for name in batch.schema.names if name != "runs"}
-        columns["text"] = pa.array(texts, batch["text"].type)
-        yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(totals, pa.int64()), pa.array(gone, pa.int64())], [*columns, "n_lines", "n_removed"])
+        totals = [_lines(data, bounds)[0].counts for _, _, data, bounds in text_blocks(batch["text"])]
+        gone = np.zeros(len(batch), dtype=np.int64)
+        found = np.flatnonzero(batch["runs"].is_valid().to_numpy(zero_copy_only=False))
+        texts = batch["text"]
+        if len(found):
+            cut = []
+            for k in found.tolist():
+                text, gone[k] = _kept(texts[k].as_py(), batch["runs"][k].as_py())
+                cut.append(text)
+            texts = pc.replace_with_mask(texts, batch["runs"].is_valid(), pa.array(cut, texts.type))
+        columns = [batch["doc_id"], texts, pa.array(np.concatenate([np.zeros(0, np.int64), *totals])), pa.array(gone), batch["carried"]]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_lines", "n_removed", "carried"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text, n_lines, n_removed) without later copies of runs of lines.
+    """Documents (doc_id, text, n_lines, n_removed, carried) without later copies of runs of lines.
 
     Afterwards no ``RUN_LINES + WINDOW - 1`` neighbouring lines that stay are, in the input, also
     neighbours earlier in the corpus; nor is any line of ``LONG_LINE_WORDS`` words. Earlier means a
     smaller doc_id, or higher up in the same document. Lines without a word do not count and do
     not interrupt a run. A null text stays null. Rows with one doc_id are one document's copies
-    and treated alike; other columns are not read.
+    and treated alike. ``carried`` holds the row as it was, without its text.
     """
     runs = repeated_runs(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
-    joined = docs.select("doc_id", "text").join(runs, "doc_id", "left")
-    return joined.mapInArrow(_without_runs, "doc_id long, text string, n_lines long, n_removed long")
+    carried = F.struct(*(c for c in docs.columns if c != "text")).alias("carried")
+    joined = docs.select("doc_id", "text", carried).join(runs, "doc_id", "left")
+    kind = joined.schema["carried"].dataType.simpleString()
+    return joined.mapInArrow(_without_runs, f"doc_id long, text string, n_lines long, n_removed long, carried {kind}")
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Remove repeated runs of lines from every document of a data folder; the kept text as a digest."""
-    kept = remove_repeated_lines(table(spark, folder, "documents"))
+    kept = remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import saved, table
+from .storage import joined_by_id, saved, table
 from .words import LOWER, binaries, mix, sequence_hashes, split, text_blocks
 
 SHINGLE_WORDS = 5
@@ -30,12 +30,10 @@ SIMILAR = 80
 #: A shingle is common when one batch of documents holds it this often; at most COMMON_LIMIT are told apart.
 COMMON_IN_BATCH = 4
 COMMON_LIMIT = 1 << 18
-#: Most document ids that are sent to every task; more are joined by a shuffle.
-BROADCAST_IDS = 1 << 20
 
 # A text's number in its block and its shingle's hash share one sort key.
 _HASH_BITS = 52
-_BLOCK_ROWS = 1 << (63 - _HASH_BITS)
+_BLOCK_ROWS = (1 << (63 - _HASH_BITS)) - 1
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -96,11 +94,6 @@ def _rare(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return rare
 
 
-def _some(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on doc_id; the ids go to every task only when they are few."""
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
-
-
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, shingles, bounds in _sets(batch["text"]):
@@ -121,7 +114,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of doc_ids that are similar, by their whole sets."""
     ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = saved(_some(docs, ids, "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary"))
+    sets = saved(joined_by_id(docs, ids, "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary"))
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(side)) for k, side in (("a", "left"), ("b", "right")))
     return saved(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_similar, "a long, b long"))
 
@@ -167,7 +160,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = rows.where("n > 0").groupBy("s1", "s2").agg(F.min("doc_id").alias("first"))
     sets = saved(rows.select("doc_id", "n", "s1", "s2").join(same, ["s1", "s2"], "left"))
     copies = sets.where("doc_id <> first").select("doc_id").distinct()
-    merged = connected_components(_links(docs, _some(rows.where("n > 0"), saved(copies), "left_anti"))).toDF("first", "component")
+    merged = connected_components(_links(docs, joined_by_id(rows.where("n > 0"), saved(copies), "left_anti"))).toDF("first", "component")
     return sets.join(merged, "first", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")
     )
