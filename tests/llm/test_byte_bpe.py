@@ -34,7 +34,7 @@ def codec(ranks):
 def encode(codec, texts):
     raw = [t.encode() for t in texts]
     data, bounds = np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(r) for r in raw]))
-    [(ids, id_bounds, decoded, byte_bounds)] = codec.encode([(data, bounds)])
+    ids, id_bounds, decoded, byte_bounds = codec.encode(data, bounds)
     assert [decoded[a:b].tobytes() for a, b in zip(byte_bounds, byte_bounds[1:], strict=False)] == raw
     return [ids[a:b].tolist() for a, b in zip(id_bounds, id_bounds[1:], strict=False)]
 

@@ -25,8 +25,8 @@ from .words import Words, binaries, ragged, text_blocks
 #: The vocabulary file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Pieces encoded by one query, and pieces remembered before a task starts afresh.
-QUERY_PIECES = 50_000
-KNOWN_PIECES = 1_500_000
+QUERY_PIECES = 25_000
+KNOWN_PIECES = 1_000_000
 #: Pieces of more bytes than this are encoded by the query that contracts long runs at once.
 LONG_PIECE = 256
 
@@ -84,7 +84,7 @@ class Codec:
         self.ranks = ranks
         self.kinds = _character_kinds()
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         pairs = [(ranks[w[:i]] << 32 | ranks[w[i:]], r) for w, r in ranks.items() for i in range(1, len(w)) if w[:i] in ranks and w[i:] in ranks]
         merges = pa.table(dict(zip(("pair", "r"), np.array(pairs, dtype=np.int64).reshape(-1, 2).T, strict=True)))
         words = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())})
@@ -145,34 +145,27 @@ class Codec:
                 self.byte_bounds = np.append(self.byte_bounds, self.byte_bounds[-1] + np.cumsum([len(b) for b in decoded.to_pylist()]))
                 self.bytes = np.append(self.bytes, np.frombuffer(b"".join(decoded.to_pylist()), np.uint8))
 
-    def encode(self, blocks: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per block of texts: all ids and the texts' bounds in them, all decoded bytes and the bounds in those."""
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of a block of texts and the texts' bounds in them; all decoded bytes and the bounds in those."""
         if len(self.hashes) > KNOWN_PIECES:
             self._forget()
-        split = [self.pieces(*block) for block in blocks]
-        hashed = [words.hashes for words in split]
-        new: dict[int, bytes] = {}
-        for words, hashes in zip(split, hashed, strict=True):
-            distinct, where = np.unique(hashes, return_index=True)
-            unknown = ~np.isin(distinct, self.hashes, assume_unique=True)
-            raw = words.data.tobytes()
-            for h, s, e in zip(distinct[unknown].tolist(), words.starts[where[unknown]], words.ends[where[unknown]], strict=True):
-                new.setdefault(h, raw[s:e])
-        if new:
-            ordered = sorted(new.items(), key=lambda item: len(item[1]) > LONG_PIECE)
+        pieces = self.pieces(data, bounds)
+        distinct, where = np.unique(pieces.hashes, return_index=True)
+        unknown = where[~np.isin(distinct, self.hashes, assume_unique=True)]
+        if len(unknown):
+            raw = data.tobytes()
+            unknown = unknown[np.argsort(pieces.ends[unknown] - pieces.starts[unknown] > LONG_PIECE, kind="stable")]
             count = len(self.id_bounds) - 1
-            self._learn([piece for _, piece in ordered])
-            hashes = np.append(self.hashes, np.array([h for h, _ in ordered], dtype=np.uint64))
-            at = np.append(self.at, np.arange(count, count + len(ordered)))
+            self._learn([raw[s:e] for s, e in zip(pieces.starts[unknown].tolist(), pieces.ends[unknown].tolist(), strict=True)])
+            hashes = np.append(self.hashes, pieces.hashes[unknown])
             order = np.argsort(hashes)
-            self.hashes, self.at = hashes[order], at[order]
-        for words, hashes in zip(split, hashed, strict=True):
-            at = self.at[np.searchsorted(self.hashes, hashes)]
-            out = []
-            for values, bounds in ((self.ids, self.id_bounds), (self.bytes, self.byte_bounds)):
-                sizes = bounds[at + 1] - bounds[at]
-                out += [values[ragged(bounds[at], sizes)], np.append(0, np.cumsum(sizes))[words.bounds]]
-            yield tuple(out)
+            self.hashes, self.at = hashes[order], np.append(self.at, np.arange(count, count + len(unknown)))[order]
+        at = self.at[np.searchsorted(self.hashes, pieces.hashes)]
+        out = []
+        for values, places in ((self.ids, self.id_bounds), (self.bytes, self.byte_bounds)):
+            sizes = places[at + 1] - places[at]
+            out += [values[ragged(places[at], sizes)], np.append(0, np.cumsum(sizes))[pieces.bounds]]
+        return tuple(out)
 
 
 _codecs: dict[int, Codec] = {}
@@ -197,11 +190,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            row = 0
-            blocks = [(data, bounds) for _, _, data, bounds in text_blocks(batch["text"])]
-            for ids, id_bounds, raw, byte_bounds in codec.encode(blocks):
-                columns = [batch["doc_id"].slice(row, len(id_bounds) - 1), binaries(ids, id_bounds), binaries(raw, byte_bounds)]
-                row += len(id_bounds) - 1
+            for row, end, data, bounds in text_blocks(batch["text"]):
+                ids, id_bounds, raw, byte_bounds = codec.encode(data, bounds)
+                columns = [batch["doc_id"].slice(row, end - row), binaries(ids, id_bounds), binaries(raw, byte_bounds)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded binary")

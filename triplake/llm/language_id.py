@@ -22,7 +22,7 @@ from .storage import table
 from .words import LOWER, text_blocks
 
 #: Most labelled documents that the classifiers are fitted on, shared out among the languages.
-SAMPLE_DOCUMENTS = 6_000
+SAMPLE_DOCUMENTS = 3_000
 #: Hashed n-grams of three bytes.
 FEATURES = 4096
 #: Texts whose best language is less likely than this are flagged as ambiguous.
