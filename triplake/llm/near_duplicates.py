@@ -6,8 +6,12 @@ include one that a similar document shares (the size-derived bound); pairs that
 or whose sizes differ too much, are discarded. The second counts the whole overlap of the others.
 
 Documents with equal sets are one row of the matrix. A shingle that very many rows hold would pair
-all of them, so each row is first paired with one other only, the pivot that it meets most often.
-What links is merged into components, and then only rows of different components are paired.
+all of them, so each row is first paired with one other per shingle only. What links is merged into
+components, and in the end all rows of different components that still meet are paired.
+
+Before whole sets are moved, a pair must pass a bound on the size of its difference: every document
+has a row of parity bits, one for each remainder of its shingles' hashes, and two sets differ in at
+least as many shingles as bits.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ SIMILAR = 80
 COMMON_IN_BATCH = 4
 COMMON_LIMIT = 1 << 18
 
+#: Rounds in which a row meets one other per shingle, and how many of those, the closest, are compared in full.
+ROUNDS = 3
+CLOSEST = 2
+
 # A text's number in its block and its shingle's hash share one sort key.
 _HASH_BITS = 52
 _BLOCK_ROWS = (1 << (63 - _HASH_BITS)) - 1
@@ -85,11 +93,15 @@ def _rare(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                     np.diff(np.append(np.uint64(0), np.cumsum(mix(shingles.view(np.uint64) + np.uint64(k))))[bounds]).view(np.int64)
                     for k in (1, 1 << 60)
                 ]
+                bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+                starts = np.append(0, np.cumsum(bits))
+                odd = np.bincount(starts[owner] + (shingles & (bits[owner] - 1)), minlength=starts[-1]) & 1
+                parity = np.packbits(odd.astype(np.uint8), bitorder="little")
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(owner[kept], np.arange(len(bounds))), pa.int32()), pa.array(shingles[chosen])
                 )
-                columns = [batch["doc_id"].slice(row, len(sizes)), pa.array(sizes, pa.int64()), *map(pa.array, sums), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "s1", "s2", "rare"])
+                columns = [batch["doc_id"].slice(row, len(sizes)), pa.array(sizes, pa.int64()), *map(pa.array, sums), binaries(parity, starts // 8), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "s1", "s2", "parity", "rare"])
 
     return rare
 
@@ -123,28 +135,63 @@ def _sizes_fit(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR
 
 
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that may be similar by their parity bits, and in how many bits they differ."""
+    for batch in batches:
+        apart = []
+        for left, right in zip(batch["left"], batch["right"], strict=True):
+            a, b = sorted((np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right)), key=len)
+            while len(b) > len(a):  # bits of half as many remainders
+                b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+            apart.append(int(np.bitwise_count(a ^ b).sum()))
+        apart = np.array(apart, dtype=np.int64)
+        # Sizes x and y with similarity s share s / (1 + s) * (x + y) shingles at least; the rest differ.
+        may = apart * (100 + SIMILAR) <= (100 - SIMILAR) * batch["sizes"].to_numpy()
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(may))
+
+
+def close_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b, apart) that the parity bits do not rule out."""
+    left, right = (rows.select(F.col("doc_id").alias(k), F.col("parity").alias(side), F.col("n").alias(f"n_{k}")) for k, side in (("a", "left"), ("b", "right")))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right", F.expr("n_a + n_b").alias("sizes"))
+    return joined.mapInArrow(_close, "a long, b long, apart long")
+
+
+def _by_component(postings: DataFrame, links: DataFrame | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Postings with their component, and those outside the largest component of their shingle, with one member of it."""
+    if links is None:
+        placed = postings.withColumn("component", F.col("doc_id"))
+    else:
+        merged = connected_components(links).toDF("doc_id", "component")
+        placed = saved(postings.join(merged, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    member = F.min(F.struct(F.xxhash64("doc_id", "shingle", F.lit(seed)).alias("h"), "doc_id", "n")).alias("member")
+    parts = placed.groupBy("shingle", "component").agg(F.count("*").alias("k"), member)
+    largest = parts.groupBy("shingle").agg(
+        F.max(F.struct("k", F.xxhash64("component", "shingle").alias("h"), "component", "member")).alias("top"), F.count("*").alias("parts")
+    )
+    outside = placed.join(largest.where("parts > 1"), "shingle").where("component <> top.component")
+    return placed, outside.select("shingle", "doc_id", "n", "component", "top.member")
+
+
 def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Enough links (a, b) between documents with different sets to connect every group."""
     postings = rows.select("doc_id", "n", F.explode("rare").alias("shingle"))
-    held = postings.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("pivot"), F.max("doc_id").alias("last"))
-    postings = saved(postings.join(held.where("pivot.doc_id < last").select("shingle", "pivot"), "shingle"))
-
-    met = postings.where("doc_id <> pivot.doc_id").where(_sizes_fit("n", "pivot.n")).groupBy("doc_id", "pivot.doc_id").count()
-    met = met.toDF("a", "b", "times").groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-    links = linked_pairs(docs, saved(met))
-
-    merged = connected_components(links).toDF("doc_id", "component")
-    postings = saved(
-        postings.drop("pivot").join(merged, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    # Per shingle, all rows outside its largest component meet all rows of other components.
-    sizes = postings.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("k"))
-    outside = postings.join(largest.where("k > 1"), "shingle").where("component <> largest")
-    a, b = outside.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "component"))), postings
-    across = a.join(b, "shingle").where("component <> component_a").where(_sizes_fit("n", "n_a"))
-    across = across.select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b")).distinct()
-    return links.union(linked_pairs(docs, saved(across)))
+    held = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    postings = saved(postings.join(held.select("shingle"), "shingle", "left_semi"))
+    links = None
+    for seed in range(ROUNDS):
+        _, outside = _by_component(postings, links, seed)
+        met = outside.where(_sizes_fit("n", "member.n")).select(F.col("doc_id").alias("a"), F.col("member.doc_id").alias("b")).distinct()
+        close = close_pairs(rows, met).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("apart", "b"))).alias("near"))
+        found = linked_pairs(docs, saved(close.select("a", F.explode(F.slice("near", 1, CLOSEST)).alias("near")).select("a", "near.b")))
+        links = found if links is None else links.union(found)
+        if found.isEmpty():
+            break
+    placed, outside = _by_component(postings, links, ROUNDS)
+    a = outside.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
+    across = a.join(placed, "shingle").where("component <> component_a").where(_sizes_fit("n", "n_a"))
+    across = across.select(F.least("doc_id", "a").alias("a"), F.greatest("doc_id", "a").alias("b")).distinct()
+    return links.union(linked_pairs(docs, saved(close_pairs(rows, across).select("a", "b"))))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -156,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
-    rows = saved(docs.mapInArrow(_rare(common), "doc_id long, n long, s1 long, s2 long, rare array<long>"))
+    rows = saved(docs.mapInArrow(_rare(common), "doc_id long, n long, s1 long, s2 long, parity binary, rare array<long>"))
     same = rows.where("n > 0").groupBy("s1", "s2").agg(F.min("doc_id").alias("first"))
     sets = saved(rows.select("doc_id", "n", "s1", "s2").join(same, ["s1", "s2"], "left"))
     copies = sets.where("doc_id <> first").select("doc_id").distinct()
