@@ -190,7 +190,12 @@ def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
     placed, outside = _by_component(postings, links, ROUNDS)
     a = outside.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
     across = a.join(placed, "shingle").where("component <> component_a").where(_sizes_fit("n", "n_a"))
-    across = across.select(F.least("doc_id", "a").alias("a"), F.greatest("doc_id", "a").alias("b")).distinct()
+    across = across.groupBy(F.least("doc_id", "a").alias("a"), F.greatest("doc_id", "a").alias("b")).agg(
+        F.count("*").alias("met"), F.max(F.expr("n + n_a")).alias("sizes"), F.max(F.greatest("n", "n_a")).alias("larger")
+    )
+    # What two sets share lies among their rarest shingles, where it was met, or among the rest of one of them.
+    rest = F.expr(f"({SIMILAR} * larger + 99) div 100 - 1")
+    across = across.where((100 + SIMILAR) * (F.col("met") + rest) >= SIMILAR * F.col("sizes")).select("a", "b")
     return links.union(linked_pairs(docs, saved(close_pairs(rows, across).select("a", "b"))))
 
 
