@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,7 @@ with recursive parts(step, piece, pos, token) as (
       select step, piece, pos, token, token::bigint << 32 | lead(token) over (partition by piece order by pos) as pair from parts
     ) left join merges using (pair)) {contract})
 ), ends as (select piece, max(step) as step from parts group by piece)
-select list(token order by pos) as ids, from_hex(string_agg(hex(bytes), '' order by pos)) as decoded
+select list(token order by pos) as ids, list(bytes order by pos) as decoded
 from parts join ends using (piece, step) join vocabulary using (token) group by piece order by piece"""
 
 
@@ -84,7 +85,7 @@ class Codec:
         self.ranks = ranks
         self.kinds = _character_kinds()
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "100MB"})
         pairs = [(ranks[w[:i]] << 32 | ranks[w[i:]], r) for w, r in ranks.items() for i in range(1, len(w)) if w[:i] in ranks and w[i:] in ranks]
         merges = pa.table(dict(zip(("pair", "r"), np.array(pairs, dtype=np.int64).reshape(-1, 2).T, strict=True)))
         words = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())})
@@ -139,10 +140,12 @@ class Codec:
                 rows = {"piece": np.repeat(np.arange(len(some)), sizes), "pos": ragged(np.zeros(len(some), int), sizes), "token": tokens}
                 self.db.register("pieces", pa.table({name: pa.array(v, pa.int32()) for name, v in rows.items()}))
                 out = self.db.sql(_ENCODE.format(contract=contract)).to_arrow_table().combine_chunks()
-                ids, decoded = out["ids"].combine_chunks(), out["decoded"].cast(pa.large_binary()).combine_chunks()
-                self.id_bounds = np.append(self.id_bounds, self.id_bounds[-1] + np.cumsum(ids.value_lengths().to_numpy()))
+                ids, decoded = out["ids"].combine_chunks(), out["decoded"].combine_chunks().flatten().cast(pa.large_binary())
+                ends = np.cumsum(ids.value_lengths().to_numpy())
+                byte_ends = np.append(0, np.cumsum(pc.binary_length(decoded).to_numpy()))[ends]
+                self.id_bounds = np.append(self.id_bounds, self.id_bounds[-1] + ends)
                 self.ids = np.append(self.ids, ids.flatten().to_numpy().astype(np.uint32))
-                self.byte_bounds = np.append(self.byte_bounds, self.byte_bounds[-1] + np.cumsum([len(b) for b in decoded.to_pylist()]))
+                self.byte_bounds = np.append(self.byte_bounds, self.byte_bounds[-1] + byte_ends)
                 self.bytes = np.append(self.bytes, np.frombuffer(b"".join(decoded.to_pylist()), np.uint8))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ CONTAMINATED = 0.05
 #: Benchmark text looked up in one pass over the documents; a larger benchmark takes more passes.
 PASS_BYTES = 64 << 20
 #: Text of one index; a longer document has an index of its own.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 HITS_SCHEMA = "doc_id long, n_words long, n_hit long, item_ids array<string>, spans array<struct<start:int,end:int>>"
 
