@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import time
 
-from conftest import golden_feeds
+import pytest
+from conftest import feed_frame, golden_feeds
 from pyspark.sql import functions as F
 
 from triplake.layout import fresh_layout
@@ -170,3 +171,13 @@ def test_indicator_stream_keeps_its_state_across_a_restart(spark):
     final = rows(spark.read.parquet(path))
     assert final != partial
     assert final == rows(indicators.monthly_amount(refine_services(feeds)))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_a_month_in_several_parts_lands_whole(spark, scratch, files_per_batch):
+    inbox, raw, state = (os.path.join(scratch, name) for name in ("inbox", "raw", "state"))
+    rows = [dict(vendor_id=k, pickup="2023-01-10 08:05:00", total=1.0, source_month="2023-01-01") for k in range(40)]
+    for delivered in (rows, rows[:30]):  # the second delivery replaces the first
+        feed_frame(spark, "yellow", delivered).repartition(4).write.mode("append").parquet(inbox)
+        streams.start_raw_landing(spark, inbox, "yellow", raw, state, max_files_per_trigger=files_per_batch).awaitTermination()
+        assert spark.read.parquet(raw).count() == len(delivered)

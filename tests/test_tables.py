@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.layout import fresh_layout
+from triplake.plans import jobs
 from triplake.schemas import MONTHLY_AMOUNT, REFINED_TRIPS, table_schema
 from triplake.sinks.tables import current_comments, publish
 
@@ -89,3 +90,31 @@ def test_comments_survive_overwrites_and_follow_revisions(spark):
     have = current_comments(spark, table)
     assert (have["service"], have["vendor_id"]) == ("Service of the file", "Provider")
     assert _content(spark, table) == [(2, 2.0, "green", 1), (3, 3.0, "yellow", 2)]
+
+
+def test_lost_definition_is_rebuilt_over_all_partitions_and_columns(spark, golden):
+    layout = fresh_layout(spark, prefix="restore")
+    jobs.land(spark, golden, jobs.request_months(spark, "2023-01", "2023-05", None), layout)
+    table = jobs.refine_job(spark, layout)
+    more = spark.table(table).where("source_month = date'2023-04-01'").withColumn("added_fee", F.lit(1.5))
+    publish(spark, saved_rows(spark, more), layout, REFINED_TRIPS)
+    before = sorted(map(repr, spark.table(table).collect()))
+    spark.sql(f"DROP TABLE {table}")
+    jobs.refine_job(spark, layout, months=[dt.date(2023, 5, 1)])
+    assert sorted(map(repr, jobs.read_refined(spark, layout).collect())) == before
+
+
+def saved_rows(spark, df):
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
+def test_comments_stay_when_a_write_brings_none(spark, golden):
+    layout = fresh_layout(spark, prefix="comments")
+    jobs.land(spark, golden, jobs.request_months(spark, "2023-01", "2023-05", None), layout)
+    table = jobs.refine_job(spark, layout)
+    own = {None: "own text", "service": "own key", "vendor_id": "own column"}
+    publish(spark, saved_rows(spark, spark.table(table)), layout, REFINED_TRIPS, own)
+    have = current_comments(spark, table)
+    assert have["service"] == "own key"
+    jobs.refine_job(spark, layout)
+    assert current_comments(spark, table) == have

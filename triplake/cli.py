@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions.dates import parse_month_bound_value
 from triplake.layout import LakeLayout
@@ -50,6 +50,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_status(status: DataFrame, layout: LakeLayout) -> None:
+    """Months landed and missing per service; the report holds every month."""
+    status.groupBy("service", "status").count().orderBy("service", "status").show(100, truncate=False)
+    print(f"All months: {layout.report_path('landing_status')}")
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run one layer job from command-line arguments; returns the process exit code."""
     args = _parser().parse_args(argv)
@@ -63,15 +69,15 @@ def main(argv: list[str] | None = None) -> int:
             raise SystemExit("landing requests reads feed tables: pass --feeds")
         requests = spark.read.parquet(args.requests)
         status = jobs.land_requests(spark, requests, read_feed_tables(spark, args.feeds), layout)
-        status.orderBy("request_id", "service", "source_month").show(1000, truncate=False)
+        _print_status(status, layout)
     elif args.command == "land" and args.template:
         manifest = jobs.request_months(spark, args.start, args.end, args.services or None)
         status = jobs.land_files(spark, args.template, manifest, layout)
-        status.orderBy("service", "source_month").show(1000, truncate=False)
+        _print_status(status, layout)
     elif args.command == "land":
         status = jobs.land_range(spark, read_feed_tables(spark, args.feeds), layout, args.start, args.end,
                                  args.services or None)
-        status.orderBy("service", "source_month").show(1000, truncate=False)
+        _print_status(status, layout)
     elif args.command == "refine":
         months = None
         if args.months:
@@ -84,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         status = jobs.run_end_to_end(spark, read_feed_tables(spark, args.feeds), layout, args.start, args.end,
                                      args.services or None, docs)
-        status.orderBy("service", "source_month").show(1000, truncate=False)
+        _print_status(status, layout)
     return 0
 
 

@@ -23,7 +23,7 @@ from ..operators.refine import refine, union_services
 from ..schemas import (
     HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, REFINED_TRIPS, SERVICES, TableSpec, raw_schema, table_schema,
 )
-from ..sinks.tables import publish
+from ..sinks.tables import publish, register_table
 from ..sources import raw as raw_layer
 from ..sources.docs import comments_by_table, resolve_comments
 from ..sources.feeds import choose_services, read_monthly_files
@@ -247,8 +247,8 @@ def refine_job(
 
 
 def read_refined(spark: SparkSession, layout: LakeLayout) -> DataFrame:
-    """The refined trips table of a lake."""
-    return spark.table(layout.table_name(REFINED_TRIPS))
+    """The refined trips table of a lake, registered from its files where the catalog does not know it."""
+    return spark.table(register_table(spark, layout, REFINED_TRIPS))
 
 
 def publish_monthly_amount(

@@ -218,10 +218,10 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = fresh_layout(spark, prefix="rejected")
     rejected = rejected_rows(_feeds(spark, data_dir))
     (
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rejected.hint("rebalance", "service", MONTH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("service", MONTH_COL).parquet(layout.rejected_path)
     )
-    back = spark.read.parquet(layout.rejected_path)
+    back = spark.read.schema(rejected.schema).parquet(layout.rejected_path)
     return back.select(*rejected.columns)
 
 

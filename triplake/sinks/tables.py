@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,6 +162,42 @@ def align_to_table(spark: SparkSession, df: DataFrame, table: str, partition_by:
     return df.select(*select)
 
 
+def _stored_columns(spark: SparkSession, location: str) -> dict[str, str]:
+    """Columns of the data files under a location (name to SQL type), none without files."""
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(location).schema
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return {}
+        raise
+    return {f.name: f.dataType.simpleString().upper() for f in schema.fields}
+
+
+def register_table(
+    spark: SparkSession,
+    layout: LakeLayout,
+    spec: TableSpec,
+    comments: Comments | None = None,
+    new_columns: Mapping[str, str] | None = None,
+) -> str:
+    """Make the table of ``spec`` known to the catalog, over the files that it already has.
+
+    A catalog may have lost the table, or never have known it, as in a task of its own. All
+    partitions and later added columns found in the files belong to it again. A known table
+    stays as it is. Returns the table name.
+    """
+    table, location = layout.table_name(spec), layout.table_path(spec)
+    ensure_database(spark, layout.database(spec.layer), layout.database_path(spec.layer))
+    if table_exists(spark, table):
+        return table
+    stored = _stored_columns(spark, location)
+    extra = {name: kind for name, kind in (stored | dict(new_columns or {})).items() if name not in spec.column_names}
+    create_table(spark, table, spec, spec.default_comments() if comments is None else comments, location, extra)
+    if stored and spec.partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
@@ -172,25 +209,20 @@ def publish(
 
     Creates the database and the table when missing. A partitioned table gets
     only the partitions present in ``df`` replaced; an unpartitioned table is
-    replaced whole. Comments are attached at creation and refreshed afterwards,
-    so they survive every overwrite.
+    replaced whole. Without ``comments`` a new table gets the built-in ones and
+    a known table keeps those it has.
     """
-    comments = dict(spec.default_comments() if comments is None else comments)
-    table = layout.table_name(spec)
-    location = layout.table_path(spec)
-    ensure_database(spark, layout.database(spec.layer), layout.database_path(spec.layer))
-    if not table_exists(spark, table):
-        extra = {
-            f.name: f.dataType.simpleString().upper()
-            for f in df.schema.fields if f.name not in spec.column_names
-        }
-        create_table(spark, table, spec, comments, location, extra)
+    new = {f.name: f.dataType.simpleString().upper() for f in df.schema.fields}
+    table = register_table(spark, layout, spec, comments, new)
     aligned = align_to_table(spark, df, table, spec.partition_by)
     # A partitioned table carries the dynamic overwrite option, so this replaces only
-    # the batch's partitions; an unpartitioned table is replaced whole. Scan tasks of a
-    # refine batch read one raw month folder each, so rows reach the writer already
-    # grouped by partition and no shuffle is added before the write.
+    # the batch's partitions; an unpartitioned table is replaced whole. Rows are brought
+    # together by partition first, else every task would add a file to every partition;
+    # adaptive execution splits a large partition over several tasks.
+    if spec.partition_by:
+        aligned = aligned.hint("rebalance", *spec.partition_by)
     aligned.write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table.replace("`", ""))
-    apply_comments(spark, table, spec, comments, location)
+    if comments is not None:
+        apply_comments(spark, table, spec, comments, layout.table_path(spec))
     return table

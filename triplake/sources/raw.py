@@ -3,9 +3,9 @@
 Landing a month replaces exactly that service-month: the write uses dynamic
 partition overwrite, so months absent from the batch keep their files. A rerun
 of the same landing therefore gives the same content, and a corrected file
-replaces its month and nothing else. Spark's commit protocol writes into a
-staging folder first, so a landing stopped part-way leaves the previous content
-of every month in place.
+replaces its month and nothing else. Spark writes into a staging folder first and exchanges
+the months' folders at the end; a landing stopped during that exchange can leave
+a month absent until it is run again.
 """
 
 from __future__ import annotations
@@ -22,9 +22,13 @@ from .feeds import enforce_schema, stamp_lineage
 
 
 def write_raw(df: DataFrame, path: str) -> None:
-    """Replace the months present in ``df`` (already bound and stamped) under ``path``."""
+    """Replace the months present in ``df`` (already bound and stamped) under ``path``.
+
+    Rows are brought together by month, so that a month gets a few files whatever order the
+    feed is in; adaptive execution splits a large month over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", MONTH_COL).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COL)
         .parquet(path)

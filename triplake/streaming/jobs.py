@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +89,23 @@ def month_of_path(path: str, pattern: str = MONTH_IN_PATH) -> dt.date | None:
     return dt.date(int(year), int(month), 1)
 
 
-def _arrived_file(spark: SparkSession, path: str, service: str, pattern: str) -> DataFrame:
-    df = spark.read.parquet(path)
+# A part file of a Spark write: the parts of one write share the id.
+_PART_FILE = re.compile(r"^(?P<folder>.*)/part-\d+-(?P<write>[0-9a-f-]{36})[^/]*$")
+
+
+def deliveries(paths: Iterable[str]) -> list[tuple[str, str | None]]:
+    """Deliveries that arrived, as (folder, write id) of several parts or (file, None), by their latest file."""
+    latest: dict[tuple[str, str | None], int] = {}
+    for rank, path in enumerate(paths):
+        part = _PART_FILE.match(path)
+        latest[(part["folder"], part["write"]) if part else (path, None)] = rank
+    return sorted(latest, key=latest.__getitem__)
+
+
+def _delivered(spark: SparkSession, delivery: tuple[str, str | None], service: str, pattern: str) -> DataFrame:
+    """All parts of a delivery that are there, those of earlier batches included."""
+    path, write = delivery
+    df = (spark.read.option("pathGlobFilter", f"part-*{write}*") if write else spark.read).parquet(path)
     if MONTH_COL.lower() in (c.lower() for c in df.columns):
         return prepare_raw(df, service)
     month = month_of_path(path, pattern)
@@ -101,25 +117,22 @@ def _arrived_file(spark: SparkSession, path: str, service: str, pattern: str) ->
 def land_arrived_files(
     spark: SparkSession, paths: Iterable[str], service: str, raw_path: str, month_pattern: str = MONTH_IN_PATH
 ) -> None:
-    """Land the files of one micro-batch in a single write; a later file for a month wins.
-
-    Each file is bound to the service schema on its own (files may drift), then
-    the bound files are unioned. A file's month is its ``source_month`` column
-    or, for a bare monthly file, the month in its name. When two files of the
-    batch carry the same month, only the rows of the later one are kept, as if
-    they had been landed one after the other. The month-to-file table is as
-    small as the batch's file list, so it is broadcast.
+    """Land the deliveries of one micro-batch in a single write; a later delivery of a month wins.
+
+    A delivery is one file, or all part files of one Spark write. It is read whole each time a
+    part of it arrives, so a month in many parts is complete however the batches cut it. Each
+    delivery is bound to the service schema on its own (files may drift), then they are
+    unioned. The month is the ``source_month`` column or, for a bare monthly file, the month in
+    its name. The table of the latest delivery per month is as small as the batch's file list,
+    so it is broadcast.
     """
-    paths = list(paths)
-    if not paths:
-        return
     frames = [
-        _arrived_file(spark, path, service, month_pattern).withColumn("_arrival", F.lit(rank))
-        for rank, path in enumerate(paths)
+        _delivered(spark, delivery, service, month_pattern).withColumn("_arrival", F.lit(rank))
+        for rank, delivery in enumerate(deliveries(paths))
     ]
-    batch = frames[0]
-    for frame in frames[1:]:
-        batch = batch.unionByName(frame)
+    if not frames:
+        return
+    batch = reduce(DataFrame.unionByName, frames)
     if len(frames) > 1:
         latest = batch.groupBy(MONTH_COL).agg(F.max("_arrival").alias("_arrival"))
         batch = batch.join(F.broadcast(latest), [MONTH_COL, "_arrival"], "left_semi")
