@@ -99,3 +99,29 @@ def test_service_order_does_not_matter(golden):
     a = indicators.monthly_amount(refine_services(golden)).collect()
     b = indicators.monthly_amount(refine_services({"green": golden["green"], "yellow": golden["yellow"]})).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_busiest_routes_and_completeness_on_given_trips(spark, sf_small):
+    import duckdb
+
+    from triplake.plans import queries
+
+    got = [tuple(r) for r in queries.busiest_routes(spark, sf_small).orderBy("trip_month", "service", "rank").collect()]
+    want = duckdb.sql(f"""
+        with trips as (
+          select 'yellow' service, tpep_pickup_datetime p, tpep_dropoff_datetime d, passenger_count n, total_amount a, PULocationID f, DOLocationID t
+          from '{sf_small}/yellow_trips.parquet'
+          union all select 'green', lpep_pickup_datetime, lpep_dropoff_datetime, passenger_count, total_amount, PULocationID, DOLocationID
+          from '{sf_small}/green_trips.parquet'),
+        routes as (select date_trunc('month', p)::date m, service, f, t, count(*) k from trips
+          where n > 0 and a > 0 and p is not null and d is not null and f is not null and t is not null group by all)
+        select m, service, row_number() over (partition by m, service order by k desc, f, t) r, f, t, k from routes
+        qualify r <= 10 order by m, service, r""").fetchall()
+    assert [r[:6] for r in got] == want and all(r[6] > 0 for r in got)
+    rows = queries.feed_completeness(spark, sf_small).collect()
+    assert {(r.service, r.field) for r in rows if r.missing == r.rows} >= {("green", "ehail_fee")}
+    fields = {s: len({r.field for r in rows if r.service == s}) for s in ("yellow", "green")}
+    assert fields == {"yellow": 19, "green": 20}
+    total, missing = duckdb.sql(f"select count(*), count(*) - count(passenger_count) from '{sf_small}/yellow_trips.parquet'").fetchall()[0]
+    mine = [r for r in rows if (r.service, r.field) == ("yellow", "passenger_count")]
+    assert (sum(r.rows for r in mine), sum(r.missing for r in mine)) == (total, missing)

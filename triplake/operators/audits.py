@@ -97,3 +97,20 @@ def vendor_quality_summary(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .agg(_rows().alias("rows_read"), count_if(refined_passes()).alias("rows_kept"))
         .withColumn("rows_rejected", F.col("rows_read") - F.col("rows_kept"))
     )
+
+
+def feed_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, and rows without a value (NULL or NaN), per service, file month and source field."""
+    reports = []
+    for service, feed in feeds.items():
+        fields = [f for f in feed.schema.fields if f.name != MONTH_COL]
+        absent = {
+            f.name: F.col(f.name).isNull() | F.isnan(f.name) if f.dataType.typeName() in ("double", "float") else F.col(f.name).isNull()
+            for f in fields
+        }
+        counts = feed.groupBy(F.col(MONTH_COL).cast("date").alias(MONTH_COL)).agg(
+            _rows().alias("rows"),
+            F.array(*(F.struct(F.lit(name).alias("field"), count_if(gone).alias("missing")) for name, gone in absent.items())).alias("counts"),
+        )
+        reports.append(counts.select(F.lit(service).alias(SERVICE_COL), MONTH_COL, "rows", F.inline("counts")))
+    return union_services(reports).select(SERVICE_COL, MONTH_COL, "field", "rows", "missing")

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.aggregates import Mean, Sum, summarize, trips
 from ..functions.columns import in_months, iso_weekday, month_label, month_start
@@ -148,3 +149,21 @@ def zone_hourly_profile(refined_with_zone: DataFrame) -> DataFrame:
         refined_with_zone, [F.col("PULocationID").alias("pickup_zone"), _hour()],
         trip_count=trips(), avg_passengers=Mean("passenger_count"),
     )
+
+
+def busiest_routes(refined_with_zones: DataFrame, most: int = 10) -> DataFrame:
+    """The routes with most trips per pickup month and service, with their mean total.
+
+    Takes refined trips that carry ``PULocationID`` and ``DOLocationID``; a route is an ordered
+    pair of zones, and trips that lack either are left out. Ties go to the lower pickup zone,
+    then the lower drop-off zone. Trips are summed per route before routes are ranked.
+    """
+    routes = summarize(
+        refined_with_zones.where("PULocationID is not null and DOLocationID is not null"),
+        [_trip_month(), "service", F.col("PULocationID").alias("pickup_zone"), F.col("DOLocationID").alias("dropoff_zone")],
+        trip_count=trips(), avg_amount=Mean("total_amount"),
+    )
+    order = Window.partitionBy("trip_month", "service").orderBy(F.desc("trip_count"), "pickup_zone", "dropoff_zone")
+    return routes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        "trip_month", "service", "rank", "pickup_zone", "dropoff_zone", "trip_count", "avg_amount"
+    )

@@ -96,6 +96,17 @@ def zone_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.zone_monthly_amount(refined)
 
 
+def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest routes between zones per pickup month and service."""
+    refined = refine_services(_feeds(spark, data_dir), extra_columns=["PULocationID", "DOLocationID"])
+    return indicators.busiest_routes(refined)
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values of every source field per service and file month, to see when a feed stops sending one."""
+    return audits.feed_completeness(_feeds(spark, data_dir))
+
+
 def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean passengers per pickup zone and hour, to see where and when demand peaks."""
     refined = refine_services(_feeds(spark, data_dir), extra_columns=["PULocationID"])
