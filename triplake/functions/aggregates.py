@@ -7,7 +7,8 @@ instead of 23.82. Summing as DECIMAL fixes that but runs about ten times
 slower. Here each value is split into whole units of ``10**-scale`` (cents)
 and a residual:
 
-* ``units = round(x * 100)`` as a bigint, summed exactly;
+* ``units = round(x * 100)`` as a bigint, summed exactly. Its high and low bits are summed
+  apart and combined once per group, so that absurd amounts do not overflow the sum;
 * ``residual = x - units / 100``, which is exactly 0.0 for every value that is
   the double nearest to a cent amount (the division is correctly rounded).
 
@@ -27,6 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Low bits of the whole units, summed apart from the others.
+_LOW_BITS = 28
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -49,14 +54,16 @@ class _CentParts:
         x = _col(self.column).cast("double")
         units, residual = _split(x, self.scale)
         return [
-            F.sum(units).alias(f"{name}__units"),
+            F.sum(F.shiftright(units, _LOW_BITS)).alias(f"{name}__high"),
+            F.sum(units.bitwiseAND(F.lit(2**_LOW_BITS - 1))).alias(f"{name}__low"),
             F.sum(residual).alias(f"{name}__residual"),
             F.count(x).alias(f"{name}__n"),
         ]
 
     @staticmethod
     def _columns(name: str) -> tuple[Column, Column, Column]:
-        return F.col(f"{name}__units"), F.col(f"{name}__residual"), F.col(f"{name}__n")
+        units = F.expr(f"cast(`{name}__high` as decimal(20, 0)) * {2**_LOW_BITS} + cast(`{name}__low` as decimal(20, 0))")
+        return units, F.col(f"{name}__residual"), F.col(f"{name}__n")
 
 
 @dataclass(frozen=True)
@@ -66,10 +73,11 @@ class Mean(_CentParts):
     def finish(self, name: str) -> Column:
         s, r, n = self._columns(name)
         unit = float(10 ** self.scale)
-        whole = F.expr(f"abs(`{name}__units`) div `{name}__n`")
-        bump = F.when(2 * (F.abs(s) - whole * n) >= n, F.lit(1)).otherwise(F.lit(0))
+        rest = F.abs(s) % n
+        whole = ((F.abs(s) - rest) / n).cast("bigint")
+        bump = F.when(2 * rest >= n, F.lit(1)).otherwise(F.lit(0))
         exact = (F.signum(s) * (whole + bump)) / F.lit(unit)
-        approx = F.round((s / F.lit(unit) + r) / n, self.scale)
+        approx = F.round((s.cast("double") / F.lit(unit) + r) / n, self.scale)
         return F.when(n == 0, F.lit(None).cast("double")).when(r == 0, exact).otherwise(approx)
 
 
@@ -79,7 +87,7 @@ class Sum(_CentParts):
 
     def finish(self, name: str) -> Column:
         s, r, n = self._columns(name)
-        return F.when(n == 0, F.lit(None).cast("double")).otherwise(s / F.lit(float(10 ** self.scale)) + r)
+        return F.when(n == 0, F.lit(None).cast("double")).otherwise(s.cast("double") / F.lit(float(10 ** self.scale)) + r)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_if, month_start
-from ..schemas import MONTH_COL, SERVICE_COL, SERVICES
+from ..schemas import DROPOFF_CANDIDATES, MONTH_COL, PICKUP_CANDIDATES, SERVICE_COL, SERVICES, feed_schema
+from ..sources.feeds import enforce_schema
 from .refine import harmonize_services, refined_passes, union_services
 
 
@@ -114,3 +115,27 @@ def feed_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
         )
         reports.append(counts.select(F.lit(service).alias(SERVICE_COL), MONTH_COL, "rows", F.inline("counts")))
     return union_services(reports).select(SERVICE_COL, MONTH_COL, "field", "rows", "missing")
+
+
+def delivery_changes(first: DataFrame, second: DataFrame, service: str) -> DataFrame:
+    """Trips that a second delivery of a month removes, adds or changes, before it replaces the first.
+
+    Rows equal in every feed field pair off one to one between the deliveries (NULL matches NULL,
+    and NaN counts as NULL). The rest is counted per trip, known by its provider, times and zones:
+    a row left over on both sides is a change. Equal rows are summed inside each task, so only
+    distinct rows are shuffled, and only those left over a second time.
+    """
+    fields = feed_schema(service).fieldNames()
+    before, after = (
+        enforce_schema(delivery, service, keep=()).withColumn("_copies", F.lit(sign)) for delivery, sign in ((first, -1), (second, 1))
+    )
+    left_over = before.unionByName(after).groupBy(*fields).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0")
+    pickup, dropoff = (next(c for c in names if c in fields) for names in (PICKUP_CANDIDATES, DROPOFF_CANDIDATES))
+    trip = {
+        "vendor_id": "VendorID", "pickup_ts": pickup, "dropoff_ts": dropoff, "pickup_zone": "PULocationID", "dropoff_zone": "DOLocationID",
+    }
+    counts = left_over.groupBy(*(F.col(field).alias(name) for name, field in trip.items())).agg(
+        F.sum(F.expr("greatest(-_copies, 0)")).alias("gone"), F.sum(F.expr("greatest(_copies, 0)")).alias("new")
+    )
+    changed = F.least("gone", "new")
+    return counts.select(*trip, (F.col("gone") - changed).alias("removed"), (F.col("new") - changed).alias("added"), changed.alias("changed"))

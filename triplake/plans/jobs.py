@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.aggregates import Sum, summarize
 from ..layout import LakeLayout
 from ..operators import indicators
 from ..operators.refine import refine, union_services
 from ..schemas import (
-    HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, REFINED_TRIPS, SERVICES, TableSpec, raw_schema, table_schema,
+    HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, PUBLISHED_TABLES, REFINED_TRIPS, SERVICES, TableSpec, raw_schema, table_schema,
 )
 from ..sinks.tables import publish, register_table
 from ..sources import raw as raw_layer
@@ -136,18 +137,16 @@ def _report_status(spark: SparkSession, manifest: DataFrame, counts: list[DataFr
     status = raw_layer.landing_status(manifest, all_counts)
     request_id = F.col("request_id") if "request_id" in keep else F.lit(None).cast("bigint")
     path = layout.report_path("landing_status")
-    run_id = append_report(status.select(request_id.alias("request_id"), "service", MONTH_COL, "status", "rows"), path)
+    written = append_report(status.select(request_id.alias("request_id"), "service", MONTH_COL, "status", "rows"), path)
     # The status is read back from the report rather than recomputed from the feeds.
-    written = spark.read.parquet(path).where(F.col("run_id") == run_id)
-    return written.select(*keep, "service", MONTH_COL, "status", "rows")
+    return spark.read.parquet(written).select(*keep, "service", MONTH_COL, "status", "rows")
 
 
 def append_report(report: DataFrame, path: str) -> str:
-    """Append rows to an audit report, stamped with a new run id and the time; returns the run id."""
-    run_id = uuid.uuid4().hex
-    stamped = report.withColumns({"run_id": F.lit(run_id), "reported_at": F.current_timestamp()})
-    stamped.write.mode("append").parquet(path)
-    return run_id
+    """Add rows to an audit report, stamped with the time, in a folder of their own run; returns that folder."""
+    folder = f"{path}/run_id={uuid.uuid4().hex}"
+    report.withColumn("reported_at", F.current_timestamp()).write.parquet(folder)
+    return folder
 
 
 def land_requests(
@@ -246,6 +245,22 @@ def refine_job(
     return publish(spark, batch, layout, REFINED_TRIPS, table_comments(docs, REFINED_TRIPS))
 
 
+def restore_tables(spark: SparkSession, layout: LakeLayout, docs: DataFrame | Documentation | None = None) -> list[str]:
+    """Make all published tables known again from their files, with their comments; known tables stay as they are."""
+    if isinstance(docs, DataFrame):
+        docs = Documentation(docs)
+    return [register_table(spark, layout, spec, table_comments(docs, spec)) for spec in PUBLISHED_TABLES]
+
+
+def landed_amounts(spark: SparkSession, layout: LakeLayout, status: DataFrame) -> DataFrame:
+    """A landing's status with the total collected per service-month of the raw layer, NULL where there is none."""
+    raw = (raw_layer.read_landed(spark, layout.raw_path(service), service) for service in SERVICES)
+    amounts = [summarize(r, ["service", MONTH_COL], amount_sum=Sum("total_amount")) for r in raw if r is not None]
+    if not amounts:
+        return status.withColumn("amount_sum", F.lit(None).cast("double"))
+    return status.join(union_services(amounts), ["service", MONTH_COL], "left")
+
+
 def read_refined(spark: SparkSession, layout: LakeLayout) -> DataFrame:
     """The refined trips table of a lake, registered from its files where the catalog does not know it."""
     return spark.table(register_table(spark, layout, REFINED_TRIPS))

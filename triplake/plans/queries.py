@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..layout import LakeLayout, fresh_layout
 from ..operators import audits, indicators
@@ -33,6 +34,7 @@ JOB_START = "01/01/2023"
 JOB_END = "01/05/2023"
 JOB_SERVICES = ("green", "yellow")
 REDELIVERED_MONTH = dt.date(2023, 1, 1)
+REVISED_MONTH = dt.date(2023, 4, 1)
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -107,6 +109,12 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_completeness(_feeds(spark, data_dir))
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second delivery of yellow April 2023 removes, adds and changes, trip by trip."""
+    first = _feeds(spark, data_dir)[YELLOW].where(F.col(MONTH_COL) == REVISED_MONTH)
+    return audits.delivery_changes(first, _table(spark, data_dir, "yellow_revised"), YELLOW)
+
+
 def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean passengers per pickup zone and hour, to see where and when demand peaks."""
     refined = refine_services(_feeds(spark, data_dir), extra_columns=["PULocationID"])
@@ -218,6 +226,15 @@ def _build_refined(spark: SparkSession, data_dir: str, prefix: str) -> LakeLayou
     return layout
 
 
+def _land_and_refine(spark: SparkSession, data_dir: str, prefix: str) -> LakeLayout:
+    """A lake with every month of both feeds landed and refined from the raw layer."""
+    layout = fresh_layout(spark, prefix=prefix)
+    for service, feed in _feeds(spark, data_dir).items():
+        jobs.land_file(feed, service, layout)
+    jobs.refine_job(spark, layout, docs=_docs(spark, data_dir))
+    return layout
+
+
 def refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the refined table from both feeds and return its content."""
     layout = _build_refined(spark, data_dir, "refine")
@@ -265,9 +282,9 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_one_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine both services, then rerun the refine job for green only; returns the whole table."""
-    layout = _build_refined(spark, data_dir, "one_service")
-    jobs.refine_job(spark, layout, services=["green"], sources=_feeds(spark, data_dir), docs=_docs(spark, data_dir))
+    """Refine both services, then reread every landed green month alone; returns the whole table."""
+    layout = _land_and_refine(spark, data_dir, "one_service")
+    jobs.refine_job(spark, layout, services=["green"], docs=_docs(spark, data_dir))
     return jobs.read_refined(spark, layout)
 
 
@@ -282,7 +299,7 @@ def reland_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reprocess(spark: SparkSession, data_dir: str, prefix: str) -> LakeLayout:
-    layout = _build_refined(spark, data_dir, prefix)
+    layout = _land_and_refine(spark, data_dir, prefix)
     jobs.land_file(_table(spark, data_dir, "yellow_redelivered"), YELLOW, layout, REDELIVERED_MONTH)
     jobs.refine_job(spark, layout, services=[YELLOW], months=[REDELIVERED_MONTH], docs=_docs(spark, data_dir))
     return layout
@@ -301,15 +318,20 @@ def redelivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(monthly).orderBy("trip_month", "service")
 
 
-def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corrected January as a batch that brings ``cbd_congestion_fee`` into the table."""
+def evolved_lake(spark: SparkSession, data_dir: str) -> LakeLayout:
+    """A lake whose refined table gained ``cbd_congestion_fee`` with the corrected January."""
     layout = _build_refined(spark, data_dir, "evolve")
     redelivered = _table(spark, data_dir, "yellow_redelivered")
     jobs.refine_job(
         spark, layout, services=[YELLOW], sources={YELLOW: redelivered},
         docs=_docs(spark, data_dir), extra_columns=["cbd_congestion_fee"],
     )
-    return jobs.read_refined(spark, layout)
+    return layout
+
+
+def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corrected January as a batch that brings ``cbd_congestion_fee`` into the table."""
+    return jobs.read_refined(spark, evolved_lake(spark, data_dir))
 
 
 def table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
