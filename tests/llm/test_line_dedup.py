@@ -50,5 +50,16 @@ def test_no_run_repeats_and_nothing_new_goes(spark, docs):
     assert len(lines_of(by_id[95].text)) < 4 and len(lines_of(by_id[90].text)) < 3
 
 
+def test_long_text_on_two_lines_is_found(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    two = f"{words('a', 20)}\n{words('b', LONG_LINE_WORDS - 20)}"
+    short = f"{words('c', 20)}\n{words('d', LONG_LINE_WORDS - 21)}"
+    rows = [(1, two), (2, two), (3, short), (4, short)]
+    rows += [(k, f"top {k}\nhead {k}\n{two}\nfoot {k}\nend {k}") for k in range(10, 40)]
+    kept = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (kept[1], kept[2], kept[3], kept[4]) == (two, "", short, short)
+    assert all(kept[k] == f"top {k}\nhead {k}\nfoot {k}\nend {k}" for k in range(10, 40))
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -4,7 +4,8 @@ Lines are hashed, and winnowing picks fingerprints: of every ``WINDOW`` neighbou
 ``RUN_LINES`` lines the one with the least hash. Equal stretches of text pick equal
 fingerprints, so each repeated run of ``RUN_LINES + WINDOW - 1`` lines is found without comparing
 all lines. Each fingerprint leads to its first place in the corpus; from there the match is
-extended both ways. A long line is a fingerprint by itself.
+extended both ways. A long line is a fingerprint by itself, and so is each run of ``RUN_LINES``
+lines with as many words: text of that length is found however few lines it fills.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from .words import Words, binaries, mix, sequence_hashes, split, text_blocks
 
 RUN_LINES = 2
 WINDOW = 2
-#: Words from which a single repeated line counts as a run.
+#: Words from which a repeated line, or ``RUN_LINES`` lines together, always count as a run.
 LONG_LINE_WORDS = 50
 
 _LINE_END = np.zeros(256, dtype=bool)
@@ -39,23 +40,25 @@ def _lines(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray]:
     return Words(data, bounds, lines.starts[full], lines.ends[full], kept), counts[full]
 
 
-def _winnowed(lines: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First line and hash of the runs that are least in some window."""
+def _chosen_runs(lines: Words, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line and hash of the runs that are least in some window or have many words."""
     span = RUN_LINES + WINDOW - 1
     first, _ = lines.windows(span)
     runs = sequence_hashes(lines.hashes, RUN_LINES)
     least = first.copy()
     for k in range(1, WINDOW):
         least = np.where(runs[first + k] <= runs[least], first + k, least)
-    least = np.unique(least)
-    return least, runs[least]
+    starts, _ = lines.windows(RUN_LINES)
+    total = np.append(0, np.cumsum(counts))
+    chosen = np.union1d(least, starts[total[starts + RUN_LINES] - total[starts] >= LONG_LINE_WORDS])
+    return chosen, runs[chosen]
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, bounds in text_blocks(batch["text"]):
             lines, counts = _lines(data, bounds)
-            place, prints = _winnowed(lines)
+            place, prints = _chosen_runs(lines, counts)
             long_lines = np.flatnonzero(counts >= LONG_LINE_WORDS)
             place = np.append(place, long_lines)
             prints = np.append(prints, mix(lines.hashes[long_lines]))
@@ -135,8 +138,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text, n_lines, n_removed, carried) without later copies of runs of lines.
 
     Afterwards no ``RUN_LINES + WINDOW - 1`` neighbouring lines that stay are, in the input, also
-    neighbours earlier in the corpus; nor is any line of ``LONG_LINE_WORDS`` words. Earlier means a
-    smaller doc_id, or higher up in the same document. Lines without a word do not count and do
+    neighbours earlier in the corpus; nor are any ``RUN_LINES`` with ``LONG_LINE_WORDS`` words in
+    total, or a single line of as many. Earlier means a smaller doc_id, or higher up in the same
+    document. Lines without a word do not count and do
     not interrupt a run. A null text stays null. Rows with one doc_id are one document's copies
     and treated alike. ``carried`` holds the row as it was, without its text.
     """
