@@ -6,9 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from triplake.llm import repeated_passages
-from triplake.llm.repeated_passages import remove_repeated_passages
+from triplake.llm.repeated_passages import in_chunks, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -52,5 +53,15 @@ def test_against_plain_search(spark, docs, monkeypatch, limits):
     assert sorted(tuple(r) for r in rows) == expected(docs)
 
 
+def test_chunks_are_even_wherever_the_ids_lie(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CHUNK_BYTES", 1000)
+    ids = [-(2**63), *range(300), *range(10**12, 10**12 + 300), 2**63 - 1]
+    docs = spark.createDataFrame([(k, "x" * 50) for k in ids], "doc_id long, text string").repartition(3)
+    chunks = in_chunks(docs).groupBy("chunk").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum(F.length("text")).alias("size"))
+    rows = sorted(chunks.collect(), key=lambda r: r.chunk)
+    assert max(r.size for r in rows) <= 1050 and len(rows) <= 2 * len(ids) * 50 / 1000
+    assert all(a.high < b.low for a, b in zip(rows, rows[1:], strict=False))
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import table
+from .storage import saved, table
 from .words import Words, ragged, sequence_hashes, split, text_blocks
 
 #: Words of a repeated passage, at least.
@@ -181,20 +181,51 @@ def kept_texts(words: Words, kept: np.ndarray) -> list[str]:
     return [raw[a : max(a, b - 1)].decode() for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
+def _chunk_starts(docs: DataFrame) -> np.ndarray:
+    """First doc_id of each chunk: neighbours in order of doc_id, with about ``CHUNK_BYTES`` of text together."""
+    limit = CHUNK_BYTES
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            first = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
+            size = np.add.reduceat(sizes, first) if len(first) else sizes
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(first)), pa.array(size)], ["first", "size"])
+
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")
+    ordered = saved(docs.where("doc_id is not null").select("doc_id", size)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    starts, room = [], -1
+    for first, size in sorted(ordered.mapInArrow(pieces, "first long, size long").collect()):
+        if size > room:
+            starts.append(first)
+            room = limit
+        room -= size
+    return np.array(starts, dtype=np.int64)
+
+
+def in_chunks(docs: DataFrame) -> DataFrame:
+    """Add the number of its chunk to each document; chunks follow doc_id and hold about equal amounts of text."""
+    starts = _chunk_starts(docs)
+
+    @F.arrow_udf("long")
+    def chunk_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, ids.fill_null(0).to_numpy(), side="right"), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+    return docs.withColumn("chunk", chunk_of("doc_id"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """One row (doc_id, n_words, n_removed, text) per document, without the words of repeated passages.
 
     A word goes when ``PASSAGE_WORDS`` consecutive words around it also start in a document with a
     smaller doc_id; what is removed does not change what repeats. The text that stays is its
     words with one space between them. A null text has no words. Of rows with one doc_id none is
-    earlier than the other; columns other than doc_id and text are not read. Chunks are equal
-    ranges of doc_id, so ids should be spread fairly evenly.
+    earlier than the other; columns other than doc_id and text are not read. Ids may lie
+    anywhere; only the rows of one doc_id always share a chunk.
     """
     docs = docs.select("doc_id", "text")
-    low, high, size = docs.agg(F.min("doc_id"), F.max("doc_id"), F.sum(F.octet_length("text"))).first()
-    width = ((high or 0) - (low or 0)) // ((size or 0) // CHUNK_BYTES + 1) + 1
     shared = docs.sparkSession.sparkContext.broadcast(subtree_table(docs))
-    chunked = docs.withColumn("chunk", F.expr(f"(doc_id - {low or 0}L) div {width}L"))
+    chunked = in_chunks(docs)
     suffixes = chunked.groupBy("chunk").applyInArrow(_send(shared), "subtree long, chunk long, paths binary")
     answers = suffixes.groupBy("subtree").applyInArrow(_repeats, "subtree long, chunk long, repeated binary")
     return (
