@@ -51,15 +51,39 @@ def address(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.concat(url_host(url), rest))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` steps are taken; none leads above the root."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    return F.array_join(
+        F.aggregate(
+            parts,
+            F.array().cast("array<string>"),
+            lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+            .when(part == ".", done)
+            .otherwise(F.concat(done, F.array(part))),
+        ),
+        "/",
+    )
+
+
+def absolute_url(target: Column, url: Column) -> Column:
+    """The url that a link target stands for on the page ``url``."""
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.concat(F.regexp_extract(url_path(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    full = F.when(path == "", url_path(url)).otherwise(_without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))))
+    return (
+        F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(F.lit("http://"), url_host(url), full, rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (a, b) between addresses of one page: canonical links and redirects in its HTML."""
     targets = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
     found = pages.select("url", F.explode(F.filter(targets, lambda t: t != "")).alias("target"))
-    absolute = (
-        F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), "target"))
-        .otherwise(F.col("target"))
-    )
+    absolute = absolute_url(F.col("target"), F.col("url"))
     return found.select(address(F.col("url")).alias("a"), address(absolute).alias("b")).where("a <> b").distinct()
 
 
