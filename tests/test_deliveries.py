@@ -15,6 +15,7 @@ from triplake.operators.refine import refine_services
 from triplake.plans import jobs
 from triplake.plans import queries as q
 from triplake.schemas import MONTH_COL, PUBLISHED_TABLES, REFINED_TRIPS, YELLOW_FEED
+from triplake.sources.raw import read_raw
 
 
 def _value(x):
@@ -60,10 +61,10 @@ def test_absurd_amounts_do_not_overflow(spark):
 
 def test_reprocessing_replaces_a_landed_month(spark, sf_small):
     layout = q._land_and_refine(spark, sf_small, "before")
-    months = {r.source_month: r["count"] for r in spark.read.parquet(layout.raw_path("yellow")).groupBy(MONTH_COL).count().collect()}
+    months = {r.source_month: r["count"] for r in read_raw(spark, layout.raw_path("yellow"), "yellow").groupBy(MONTH_COL).count().collect()}
     assert len(months) == 8
     layout = q._reprocess(spark, sf_small, "after")
-    after = {r.source_month: r["count"] for r in spark.read.parquet(layout.raw_path("yellow")).groupBy(MONTH_COL).count().collect()}
+    after = {r.source_month: r["count"] for r in read_raw(spark, layout.raw_path("yellow"), "yellow").groupBy(MONTH_COL).count().collect()}
     redelivered = spark.read.parquet(f"{sf_small}/yellow_redelivered.parquet").count()
     assert after == months | {q.REDELIVERED_MONTH: redelivered}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from triplake.layout import fresh_layout
 from triplake.operators import audits, indicators
 from triplake.operators.refine import refine_services
-from triplake.sources.raw import raw_content
+from triplake.sources.raw import raw_content, read_raw
 from triplake.streaming import jobs as streams
 
 SERVICES = ("yellow", "green")
@@ -119,7 +119,6 @@ def test_landing_stream_binds_drifted_files_and_keeps_the_later_file_of_a_month(
     streams.start_raw_landing(
         spark, inbox, "yellow", layout.raw_path("yellow"), layout.checkpoint_path("land"), max_files_per_trigger=5
     ).awaitTermination()
-    from triplake.sources.raw import read_raw
 
     got = sorted((r.VendorID, r.passenger_count, r.total_amount) for r in
                  read_raw(spark, layout.raw_path("yellow"), "yellow").collect())
@@ -133,7 +132,6 @@ def test_landing_stream_binds_drifted_files_and_keeps_the_later_file_of_a_month(
 def test_bare_monthly_files_take_their_month_from_the_name(spark):
     from conftest import feed_frame, feed_only
 
-    from triplake.sources.raw import read_raw
 
     layout = fresh_layout(spark, prefix="t_stream_bare")
     inbox = f"{layout.root}/inbox/yellow"
@@ -180,4 +178,4 @@ def test_a_month_in_several_parts_lands_whole(spark, scratch, files_per_batch):
     for delivered in (rows, rows[:30]):  # the second delivery replaces the first
         feed_frame(spark, "yellow", delivered).repartition(4).write.mode("append").parquet(inbox)
         streams.start_raw_landing(spark, inbox, "yellow", raw, state, max_files_per_trigger=files_per_batch).awaitTermination()
-        assert spark.read.parquet(raw).count() == len(delivered)
+        assert read_raw(spark, raw, "yellow").count() == len(delivered)

@@ -109,7 +109,7 @@ def land_files(
     service-month. Each file is bound to its service schema on its own; the
     files of one service are then written in one job, replacing their months.
     A month without a file is reported as ``missing``; a file that cannot be read
-    or bound raises. Row counts are read back from the raw layer.
+    or bound raises.
     """
     entries = manifest.select("service", MONTH_COL).distinct().collect()
     by_service: dict[str, list[dt.date]] = {}
@@ -118,13 +118,11 @@ def land_files(
     counts = []
     for service in choose_services(by_service):
         months = sorted(by_service[service])
-        found, missing = read_monthly_files(spark, template, service, months)
+        found, _ = read_monthly_files(spark, template, service, months)
         if found is None:
             continue
-        write_raw(found.select(*raw_schema(service).fieldNames()), layout.raw_path(service))
-        landed = [m for m in months if m not in missing]
-        counts.append(raw_layer.landed_counts(raw_layer.read_raw(spark, layout.raw_path(service), service, landed),
-                                              service))
+        written = write_raw(found.select(*raw_schema(service).fieldNames()), layout.raw_path(service))
+        counts.append(raw_layer.written_counts(spark, service, written))
     return _report_status(spark, manifest, counts, layout)
 
 

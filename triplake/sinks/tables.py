@@ -1,29 +1,27 @@
-"""Writes into catalog tables: partition overwrite, full overwrite, new columns, comments.
-
-Tables are Parquet tables with an explicit location, created with all their
-comments. Without a transactional table format, two plausible write calls lose
-data silently: an overwriting ``saveAsTable`` and an ``insertInto`` with only a
-writer option both drop every partition missing from the batch. What is safe,
-and used here, is a table created with the ``partitionOverwriteMode=dynamic``
-option and written with ``insertInto(overwrite=True)``: only the partitions
-present in the batch are replaced, and an empty batch changes nothing.
-
-``insertInto`` binds columns by position, so a batch is always aligned by name
-to the table's columns first. New batch columns are added to the table; table
+"""Writes into catalog tables: partition overwrite, full overwrite, new columns, comments, versions.
+
+Tables are external Parquet tables over a versioned folder (:mod:`triplake.sinks.versions`). A write
+puts its rows aside, records a new version, and then points the table at it: an unpartitioned table by
+its location, a partitioned one by the location of each replaced partition. A query by table name
+therefore sees the old rows of a partition until its new ones are complete. A job that stopped between
+the record and the last partition is caught up by the next job that opens the table
+(:func:`register_table`); :func:`read_version` reads any version as a whole.
+
+Batches are aligned by name to the table's columns. New batch columns are added to the table; table
 columns the batch lacks are filled with NULL; a type conflict raises.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..layout import LakeLayout, quote_identifier
 from ..schemas import TableSpec
+from .versions import VersionedFolder
 
 Comments = Mapping[str | None, str | None]
 
@@ -59,7 +57,9 @@ def create_table(
     location: str,
     extra_columns: Mapping[str, str] | None = None,
 ) -> None:
-    """Create ``table`` if missing, with its table and column comments and its location.
+    """Create ``table`` if missing, with its table and column comments, over no rows yet.
+
+    ``location`` is the table's versioned folder.
 
     ``extra_columns`` (name to SQL type) come after the declared data columns,
     before the partition keys. Partition keys get their comments here because
@@ -69,14 +69,10 @@ def create_table(
     columns += list((extra_columns or {}).items())
     columns += [(c.name, c.ddl_type) for c in spec.columns if c.name in spec.partition_by]
     body = ",\n  ".join(f"{quote_identifier(n)} {t}{_comment_clause(comments.get(n))}" for n, t in columns)
-    parts = ""
-    options = ""
-    if spec.partition_by:
-        parts = f"\nPARTITIONED BY ({', '.join(quote_identifier(p) for p in spec.partition_by)})"
-        options = "\nOPTIONS ('partitionOverwriteMode' = 'dynamic')"
+    parts = f"\nPARTITIONED BY ({', '.join(quote_identifier(p) for p in spec.partition_by)})" if spec.partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (\n  {body}\n) USING parquet{options}{parts}"
-        f"\nLOCATION {sql_string(location)}{_comment_clause(comments.get(None) or '')}"
+        f"CREATE TABLE IF NOT EXISTS {table} (\n  {body}\n) USING parquet{parts}"
+        f"\nLOCATION {sql_string(location + '/data/write_id=inserted')}{_comment_clause(comments.get(None) or '')}"
     )
 
 
@@ -94,8 +90,7 @@ def apply_comments(spark: SparkSession, table: str, spec: TableSpec, comments: C
 
     Data columns and the table are altered in place. A changed partition-key
     comment cannot be altered, so the table definition is recreated over the same
-    files (it is an external table, so dropping it keeps the data) and its
-    partitions are recovered from the folders.
+    version (it is an external table, so dropping it keeps the data).
     """
     have = current_comments(spark, table)
     if any((have.get(k) or None) != (comments.get(k) or None) for k in spec.partition_by):
@@ -107,7 +102,7 @@ def apply_comments(spark: SparkSession, table: str, spec: TableSpec, comments: C
         keep = {k: have.get(k) for k in extra}
         spark.sql(f"DROP TABLE {table}")
         create_table(spark, table, spec, {**keep, **comments}, location, extra)
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        point_to_version(spark, table, VersionedFolder(spark, location))
         return
     want_table = comments.get(None) or ""
     if (have.get(None) or "") != want_table:
@@ -162,15 +157,51 @@ def align_to_table(spark: SparkSession, df: DataFrame, table: str, partition_by:
     return df.select(*select)
 
 
-def _stored_columns(spark: SparkSession, location: str) -> dict[str, str]:
-    """Columns of the data files under a location (name to SQL type), none without files."""
-    try:
-        schema = spark.read.option("mergeSchema", "true").parquet(location).schema
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return {}
-        raise
-    return {f.name: f.dataType.simpleString().upper() for f in schema.fields}
+def _partition_clause(partition: str) -> str:
+    values = (value.split("=", 1) for value in partition.split("/"))
+    return f"PARTITION ({', '.join(f'{quote_identifier(k)} = {sql_string(v)}' for k, v in values)})"
+
+
+_VERSION = "lake.version"
+
+
+def _pointed_version(spark: SparkSession, table: str) -> int:
+    value = spark.sql(f"SHOW TBLPROPERTIES {table} ('{_VERSION}')").first()["value"]
+    return int(value) if value.isdigit() else 0
+
+
+def point_to_version(spark: SparkSession, table: str, data: VersionedFolder) -> None:
+    """Make a table show the current version of its folder; only partitions that differ are touched."""
+    latest, shown = data.latest(), _pointed_version(spark, table)
+    if latest == shown:
+        return
+    before, parts = data.parts(shown), data.parts()
+    # Without a number, a job that takes over from a stopped one checks every partition.
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION}' = 'moving')")
+    if "" in parts:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(data.location(parts['']))}")
+    else:
+        known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        held = {name: part for name, part in parts.items() if part.rows}
+        moved = {name: f"LOCATION {sql_string(data.location(p))}" for name, p in held.items() if before.get(name) != p}
+        for name in sorted(moved.keys() & known):
+            spark.sql(f"ALTER TABLE {table} {_partition_clause(name)} SET {moved[name]}")
+        new = " ".join(f"{_partition_clause(name)} {moved[name]}" for name in sorted(moved.keys() - known))
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {new}")
+        for name in sorted(known - held.keys()):
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition_clause(name)}")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION}' = '{latest}')")
+    spark.catalog.refreshTable(table.replace("`", ""))
+
+
+def _stored_columns(spark: SparkSession, data: VersionedFolder) -> dict[str, str]:
+    """Columns in the files of the current version (name to SQL type), none without rows."""
+    held = [data.location(p) for p in data.parts().values() if p.rows]
+    if not held:
+        return {}
+    schema = spark.read.option("mergeSchema", "true").option("basePath", f"{data.path}/data").parquet(*held).schema
+    return {f.name: f.dataType.simpleString().upper() for f in schema.fields if f.name != "write_id"}
 
 
 def register_table(
@@ -179,22 +210,21 @@ def register_table(
     spec: TableSpec,
     comments: Comments | None = None,
     new_columns: Mapping[str, str] | None = None,
+    data: VersionedFolder | None = None,
 ) -> str:
-    """Make the table of ``spec`` known to the catalog, over the files that it already has.
+    """Make the table of ``spec`` known to the catalog and show the current version of its files.
 
     A catalog may have lost the table, or never have known it, as in a task of its own. All
     partitions and later added columns found in the files belong to it again. A known table
-    stays as it is. Returns the table name.
+    keeps its columns and comments. Returns the table name.
     """
-    table, location = layout.table_name(spec), layout.table_path(spec)
+    table, data = layout.table_name(spec), data or VersionedFolder(spark, layout.table_path(spec))
     ensure_database(spark, layout.database(spec.layer), layout.database_path(spec.layer))
-    if table_exists(spark, table):
-        return table
-    stored = _stored_columns(spark, location)
-    extra = {name: kind for name, kind in (stored | dict(new_columns or {})).items() if name not in spec.column_names}
-    create_table(spark, table, spec, spec.default_comments() if comments is None else comments, location, extra)
-    if stored and spec.partition_by:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    if not table_exists(spark, table):
+        found = _stored_columns(spark, data) | dict(new_columns or {})
+        extra = {name: kind for name, kind in found.items() if name not in spec.column_names}
+        create_table(spark, table, spec, spec.default_comments() if comments is None else comments, data.path, extra)
+    point_to_version(spark, table, data)
     return table
 
 
@@ -204,25 +234,51 @@ def publish(
     layout: LakeLayout,
     spec: TableSpec,
     comments: Comments | None = None,
+    origins: Mapping[str, str] | None = None,
+    emptied: Iterable[str] = (),
 ) -> str:
     """Write ``df`` into the published table of ``spec`` and return the table name.
 
-    Creates the database and the table when missing. A partitioned table gets
-    only the partitions present in ``df`` replaced; an unpartitioned table is
-    replaced whole. Without ``comments`` a new table gets the built-in ones and
-    a known table keeps those it has.
+    Creates the database and the table when missing. A partitioned table gets only the partitions
+    present in ``df`` replaced, and those named in ``emptied``; an unpartitioned table is replaced
+    whole. Readers see the old rows until the new ones are complete, also when the write fails.
+    ``origins`` records what each partition was made from. Without ``comments`` a new table gets the
+    built-in ones and a known table keeps those it has.
     """
     new = {f.name: f.dataType.simpleString().upper() for f in df.schema.fields}
-    table = register_table(spark, layout, spec, comments, new)
+    data = VersionedFolder(spark, layout.table_path(spec))
+    table = register_table(spark, layout, spec, comments, new, data)
     aligned = align_to_table(spark, df, table, spec.partition_by)
-    # A partitioned table carries the dynamic overwrite option, so this replaces only
-    # the batch's partitions; an unpartitioned table is replaced whole. Rows are brought
-    # together by partition first, else every task would add a file to every partition;
-    # adaptive execution splits a large partition over several tasks.
+    # Rows are brought together by partition first, else every task would add a file to every
+    # partition; adaptive execution splits a large partition over several tasks.
     if spec.partition_by:
         aligned = aligned.hint("rebalance", *spec.partition_by)
-    aligned.write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table.replace("`", ""))
+    data.replace(aligned, spec.partition_by, origins, emptied)
+    point_to_version(spark, table, data)
     if comments is not None:
-        apply_comments(spark, table, spec, comments, layout.table_path(spec))
+        apply_comments(spark, table, spec, comments, data.path)
     return table
+
+
+def read_version(spark: SparkSession, layout: LakeLayout, spec: TableSpec, version: int | None = None) -> DataFrame:
+    """All rows of one version of a published table (the current one by default), in the table's columns."""
+    data = VersionedFolder(spark, layout.table_path(spec))
+    schema = spark.table(register_table(spark, layout, spec, data=data)).schema
+    rows = data.read(schema, version)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def restore_version(spark: SparkSession, layout: LakeLayout, spec: TableSpec, version: int) -> int:
+    """Undo later writes to a published table: an earlier version becomes current again, as a new one."""
+    data = VersionedFolder(spark, layout.table_path(spec))
+    restored = data.restore(version)
+    register_table(spark, layout, spec, data=data)
+    return restored
+
+
+def remove_partitions(spark: SparkSession, layout: LakeLayout, spec: TableSpec, partitions: Iterable[str]) -> bool:
+    """Take partitions out of a published table; earlier versions keep them. False if it has none of them."""
+    data = VersionedFolder(spark, layout.table_path(spec))
+    removed = data.remove(partitions)
+    register_table(spark, layout, spec, data=data)
+    return removed

@@ -1,11 +1,7 @@
-"""The raw layer: one Parquet dataset per service, partitioned by file month.
-
-Landing a month replaces exactly that service-month: the write uses dynamic
-partition overwrite, so months absent from the batch keep their files. A rerun
-of the same landing therefore gives the same content, and a corrected file
-replaces its month and nothing else. Spark writes into a staging folder first and exchanges
-the months' folders at the end; a landing stopped during that exchange can leave
-a month absent until it is run again.
+"""The raw layer: one versioned Parquet dataset per service, partitioned by file month.
+
+Landing a month replaces exactly that service-month, once all its rows are written: months absent
+from the batch stay, a landing that stops midway changes nothing, and a rerun gives the same content.
 """
 
 from __future__ import annotations
@@ -13,26 +9,33 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import MONTH_COL, SERVICE_COL, raw_schema
+from ..sinks.versions import Part, VersionedFolder, partition_name
 from .feeds import enforce_schema, stamp_lineage
 
 
-def write_raw(df: DataFrame, path: str) -> None:
-    """Replace the months present in ``df`` (already bound and stamped) under ``path``.
+def write_raw(df: DataFrame, path: str, origins: Mapping[dt.date, str] | None = None) -> dict[dt.date, Part]:
+    """Replace the months present in ``df`` (already bound and stamped) under ``path``, all in one step.
 
     Rows are brought together by month, so that a month gets a few files whatever order the
-    feed is in; adaptive execution splits a large month over several tasks.
+    feed is in; adaptive execution splits a large month over several tasks. ``origins`` names the
+    deliveries that months come from; one named there is replaced even if it has no rows.
     """
-    (
-        df.hint("rebalance", MONTH_COL).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COL)
-        .parquet(path)
-    )
+    named = {month_partition(month): origin for month, origin in (origins or {}).items()}
+    data = VersionedFolder(df.sparkSession, path)
+    new = data.replace(df.hint("rebalance", MONTH_COL), [MONTH_COL], named, named)
+    return {month_of_partition(name): part for name, part in new.items()}
+
+
+def month_partition(month: dt.date) -> str:
+    return partition_name(**{MONTH_COL: month})
+
+
+def month_of_partition(partition: str) -> dt.date:
+    return dt.date.fromisoformat(partition.rpartition("=")[2])
 
 
 def prepare_raw(feed: DataFrame, service: str, source_month: dt.date | None = None) -> DataFrame:
@@ -42,54 +45,41 @@ def prepare_raw(feed: DataFrame, service: str, source_month: dt.date | None = No
     return stamped.select(*raw_schema(service).fieldNames())
 
 
-def read_raw(
-    spark: SparkSession,
-    path: str,
-    service: str,
-    months: Iterable[dt.date] | None = None,
-) -> DataFrame:
-    """All landed rows of one service, optionally only some file months.
+def read_landed(
+    spark: SparkSession, path: str, service: str, months: Iterable[dt.date] | None = None
+) -> DataFrame | None:
+    """All landed rows of one service, optionally only some file months; None when nothing is landed.
 
     The schema is given, not inferred, and the month list becomes a partition
     filter, so only the listed month folders are opened.
     """
-    df = spark.read.schema(raw_schema(service)).parquet(path)
-    if months is not None:
+    df = VersionedFolder(spark, path).read(raw_schema(service))
+    if df is not None and months is not None:
         df = df.where(F.col(MONTH_COL).isin(sorted(set(months))))
     return df
 
 
-def read_landed(
-    spark: SparkSession,
-    path: str,
-    service: str,
-    months: Iterable[dt.date] | None = None,
-) -> DataFrame | None:
-    """Like :func:`read_raw`, but None when nothing has been landed for the service yet."""
-    try:
-        return read_raw(spark, path, service, months)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-
-
-def land_months(
-    feed: DataFrame,
-    service: str,
-    months: Iterable[dt.date],
-    path: str,
-) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, service: str, months: Iterable[dt.date] | None = None) -> DataFrame:
+    """Like :func:`read_landed`, but having nothing landed is an error."""
+    df = read_landed(spark, path, service, months)
+    if df is None:
+        raise FileNotFoundError(f"no month of {service} is landed under {path}")
+    return df
+
+
+def land_months(feed: DataFrame, service: str, months: Iterable[dt.date], path: str) -> DataFrame:
     """Land the listed months of one service's feed table and report their row counts.
 
-    Returns ``(service, source_month, rows)`` for the months that had rows. The
-    count reads only the ``source_month`` column of the feed, which the Parquet
-    scan serves nearly for free; the landing itself is one distributed write.
+    Returns ``(service, source_month, rows)`` for the months that had rows, counted from what was written.
     """
-    months = sorted(set(months))
-    batch = feed.where(F.col(MONTH_COL).isin(months))
-    write_raw(prepare_raw(batch, service), path)
-    return landed_counts(batch, service)
+    batch = feed.where(F.col(MONTH_COL).isin(sorted(set(months))))
+    return written_counts(feed.sparkSession, service, write_raw(prepare_raw(batch, service), path))
+
+
+def written_counts(spark: SparkSession, service: str, written: Mapping[dt.date, Part]) -> DataFrame:
+    """``(service, source_month, rows)`` of the months that a landing wrote."""
+    rows = [(service, month, part.rows) for month, part in written.items()]
+    return spark.createDataFrame(rows, "service string, source_month date, rows bigint")
 
 
 def landed_counts(feed: DataFrame, service: str) -> DataFrame:
