@@ -50,9 +50,13 @@ CASES = {
     "refine_one_service": (q.refine_one_service, sql.REFINED_TRIPS_SQL),
     "land_requested_months": (q.land_requested_months, sql.LANDED_REQUESTS_SQL),
     "run_end_to_end": (q.run_end_to_end, sql.END_TO_END_MONTHLY_AMOUNT_SQL),
+    "trips_in_progress": (q.trips_in_progress, sql.TRIPS_IN_PROGRESS_SQL),
+    "incremental_indicators": (q.incremental_indicators, sql.TRIP_SUMS_SQL),
+    "rollback_refined": (q.rollback_refined, sql.REFINED_VERSIONS_SQL),
+    "withdraw_month": (q.withdraw_month, sql.WITHDRAWN_MONTHLY_AMOUNT_SQL),
 }
 
-TABLES = ("yellow_trips", "green_trips", "yellow_redelivered", "run_requests", "layer_docs")
+TABLES = ("yellow_trips", "green_trips", "yellow_redelivered", "yellow_revised", "run_requests", "layer_docs")
 
 
 def _norm(v):

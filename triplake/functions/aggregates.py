@@ -118,3 +118,15 @@ def summarize(df: DataFrame, keys: Iterable[str | Column], **measures) -> DataFr
     grouped = df.groupBy(*keys).agg(*parts)
     key_names = [k if isinstance(k, str) else grouped.columns[i] for i, k in enumerate(keys)]
     return grouped.select(*key_names, *[m.finish(name).alias(name) for name, m in measures.items()])
+
+
+def merge_sums(sums: DataFrame, keys: Iterable[str | Column], **measures) -> DataFrame:
+    """Like :func:`summarize`, over stored parts of sums instead of rows.
+
+    ``sums`` holds what ``parts(name)`` of each measure gave for smaller groups; adding those up gives
+    the same result as one pass over all rows.
+    """
+    keys = list(keys)
+    parts = [F.sum(c).alias(c) for c in sums.columns if c.rpartition("__")[0] in measures]
+    grouped = sums.groupBy(*keys).agg(*parts)
+    return grouped.select(*grouped.columns[: len(keys)], *[m.finish(name).alias(name) for name, m in measures.items()])

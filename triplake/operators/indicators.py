@@ -167,3 +167,29 @@ def busiest_routes(refined_with_zones: DataFrame, most: int = 10) -> DataFrame:
     return routes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
         "trip_month", "service", "rank", "pickup_zone", "dropoff_zone", "trip_count", "avg_amount"
     )
+
+
+def trips_in_progress(refined: DataFrame) -> DataFrame:
+    """The most trips under way at once per service and day, and the first moment of that day with so many.
+
+    A trip counts from its pickup up to, but not including, its drop-off; one that ends no later than it
+    starts is left out. Starts and ends are first summed per moment. The trips carried over into a day are
+    summed over whole days, of which there are few, so running totals are taken within single days only.
+    Days on which no trip of the service starts are not listed.
+    """
+    real = refined.where("dropoff_ts > pickup_ts")
+    # Midnight of every day with a start is a moment too: trips carried over may be the most.
+    moments = real.selectExpr(
+        "service", """stack(3, pickup_ts, 1, 1, dropoff_ts, -1, 0,
+            cast(cast(pickup_ts as date) as timestamp_ntz), 0, 0) as (at, change, start)"""
+    ).groupBy("service", "at").agg(F.sum("change").alias("change"), F.sum("start").alias("starts"))
+    moments = moments.withColumn("pickup_date", F.col("at").cast("date"))
+    earlier = Window.partitionBy("service").orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("service", "pickup_date").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts")).select(
+        "service", "pickup_date", "starts", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    so_far = Window.partitionBy("service", "pickup_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.select("service", "pickup_date", "at", F.sum("change").over(so_far).alias("under_way"))
+    peaks = running.groupBy("service", "pickup_date").agg(
+        F.max("under_way").alias("most"), F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at"))
+    return peaks.join(days.where("starts > 0"), ["service", "pickup_date"]).select(
+        "service", "pickup_date", (F.col("most") + F.col("carried")).alias("peak"), "peak_at")

@@ -25,6 +25,7 @@ from ..schemas import (
     HOURLY_PASSENGERS, MONTH_COL, MONTHLY_AMOUNT, PUBLISHED_TABLES, REFINED_TRIPS, SERVICES, TableSpec, raw_schema, table_schema,
 )
 from ..sinks.tables import publish, register_table
+from ..sinks.versions import Part, VersionedFolder, partition_name
 from ..sources import raw as raw_layer
 from ..sources.docs import comments_by_table, resolve_comments
 from ..sources.feeds import choose_services, read_monthly_files
@@ -182,13 +183,15 @@ def land_range(
     return land(spark, feeds, request_months(spark, date_start, date_end, services), layout)
 
 
-def land_file(feed: DataFrame, service: str, layout: LakeLayout, source_month: dt.date | None = None) -> None:
-    """Land one delivered file (for example a corrected month), replacing its month only.
+def land_file(
+    feed: DataFrame, service: str, layout: LakeLayout, source_month: dt.date | None = None
+) -> dict[dt.date, Part]:
+    """Land one delivered file (for example a corrected month), replacing its month only; returns what was written.
 
     The file is bound to the service schema by column name; its month comes from
     ``source_month`` or from the rows' own ``source_month``.
     """
-    raw_layer.write_raw(raw_layer.prepare_raw(feed, service, source_month), layout.raw_path(service))
+    return raw_layer.write_raw(raw_layer.prepare_raw(feed, service, source_month), layout.raw_path(service))
 
 
 def refined_batch(
@@ -240,7 +243,17 @@ def refine_job(
     """
     services = choose_services(services)
     batch = refined_batch(spark, layout, services, months, sources, extra_columns)
-    return publish(spark, batch, layout, REFINED_TRIPS, table_comments(docs, REFINED_TRIPS))
+    origins = {} if sources is not None else raw_writes(spark, layout, services)
+    return publish(spark, batch, layout, REFINED_TRIPS, table_comments(docs, REFINED_TRIPS), origins)
+
+
+def raw_writes(spark: SparkSession, layout: LakeLayout, services: Iterable[str] = SERVICES) -> dict[str, str]:
+    """Refined partitions that the raw layer has months for, with the write that landed each."""
+    return {
+        f"{partition_name(service=service)}/{name}": part.write_id or "empty"
+        for service in services
+        for name, part in VersionedFolder(spark, layout.raw_path(service)).parts().items()
+    }
 
 
 def restore_tables(spark: SparkSession, layout: LakeLayout, docs: DataFrame | Documentation | None = None) -> list[str]:

@@ -18,23 +18,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.aggregates import Sum, summarize, trips
 from ..layout import LakeLayout, fresh_layout
 from ..operators import audits, indicators
-from ..operators.refine import harmonize_services, refine_services, rejected_rows
-from ..schemas import MONTH_COL, MONTHLY_AMOUNT, PUBLISHED_TABLES, YELLOW
-from ..sinks.tables import create_table, ensure_database
+from ..operators.refine import harmonize_services, refine_services, rejected_rows, union_services
+from ..schemas import MONTH_COL, MONTHLY_AMOUNT, PUBLISHED_TABLES, REFINED_TRIPS, TRIP_SUMS, YELLOW
+from ..sinks.tables import create_table, ensure_database, read_version, restore_version
 from ..sources import raw as raw_layer
 from ..sources.docs import comments_by_table, resolve_comments
 from ..sources.feeds import enforce_schema, read_feed_tables
 from ..sources.requests import rejected_requests as requests_rejected
 from ..sources.requests import source_manifest as requests_manifest
-from . import jobs
+from . import history, jobs, refresh
 
 JOB_START = "01/01/2023"
 JOB_END = "01/05/2023"
 JOB_SERVICES = ("green", "yellow")
 REDELIVERED_MONTH = dt.date(2023, 1, 1)
 REVISED_MONTH = dt.date(2023, 4, 1)
+WITHDRAWN_MONTH = dt.date(2023, 3, 1)
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -174,6 +176,11 @@ def enforce_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enforce_schema(_table(spark, data_dir, "yellow_redelivered"), YELLOW)
 
 
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once on each day, and when, per service, to size the fleet."""
+    return indicators.trips_in_progress(_refined(spark, data_dir))
+
+
 # Landing requests ------------------------------------------------------------------------
 
 
@@ -344,3 +351,49 @@ def table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         create_table(spark, layout.table_name(spec), spec, comments.get(spec.key, {None: ""}), layout.table_path(spec))
     return resolved.select("table_name", "column_name", "comment")
 
+
+# Later changes to a lake ------------------------------------------------------------------
+
+
+def incremental_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct two months and refresh both indicators from stored sums; returns the sums.
+
+    Only the corrected months are read again.
+    """
+    layout, docs = _land_and_refine(spark, data_dir, "incremental"), jobs.Documentation(_docs(spark, data_dir))
+    refresh.refresh_indicators(spark, layout, docs)
+    jobs.land_file(_table(spark, data_dir, "yellow_redelivered"), YELLOW, layout, REDELIVERED_MONTH)
+    jobs.land_file(_table(spark, data_dir, "yellow_revised"), YELLOW, layout, REVISED_MONTH)
+    refresh.refresh(spark, layout, docs)
+    return spark.table(layout.table_name(TRIP_SUMS)).select(
+        "service", MONTH_COL, "trip_month", "pickup_hour", "trip_count", "passenger_sum", "amount_sum"
+    )
+
+
+def rollback_refined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace two months of the refined table, undo the second change, and summarise all four versions."""
+    layout = _build_refined(spark, data_dir, "rollback")
+    for name in ("yellow_redelivered", "yellow_revised"):
+        jobs.refine_job(spark, layout, [YELLOW], sources={YELLOW: _table(spark, data_dir, name)}, docs=_docs(spark, data_dir))
+    last = restore_version(spark, layout, REFINED_TRIPS, 2)
+    versions = [read_version(spark, layout, REFINED_TRIPS, v).withColumn("version", F.lit(v)) for v in range(1, last + 1)]
+    return summarize(
+        union_services(versions), ["version", "service", MONTH_COL], trip_count=trips(), amount_sum=Sum("total_amount")
+    )
+
+
+def withdraw_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take yellow March 2023 out of every layer of a finished lake; returns the monthly table, ordered."""
+    layout, docs = _land_and_refine(spark, data_dir, "withdraw"), _docs(spark, data_dir)
+    jobs.publish_job(spark, layout, docs)
+    refresh.withdraw_month(spark, layout, YELLOW, WITHDRAWN_MONTH, docs)
+    return spark.table(layout.table_name(MONTHLY_AMOUNT)).orderBy("trip_month", "service")
+
+
+def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all valid requests, then two corrected months; returns every landing of every service-month."""
+    layout = fresh_layout(spark, prefix="history")
+    history.land_requests_with_history(spark, _table(spark, data_dir, "run_requests"), _feeds(spark, data_dir), layout)
+    history.land_file_with_history(spark, _table(spark, data_dir, "yellow_redelivered"), YELLOW, layout, REDELIVERED_MONTH)
+    table = history.land_file_with_history(spark, _table(spark, data_dir, "yellow_revised"), YELLOW, layout, REVISED_MONTH)
+    return spark.table(table).select("service", MONTH_COL, "landing_no", "request_id", "landed_at", "status", "rows")

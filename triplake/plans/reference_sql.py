@@ -361,3 +361,37 @@ SELECT service, source_month, vendor_id, count(*) AS rows_read,
        count(*) FILTER (WHERE {_PASSES}) AS rows_kept,
        count(*) - count(*) FILTER (WHERE {_PASSES}) AS rows_rejected
 FROM ({HARMONIZED_TRIPS_SQL}) h GROUP BY 1, 2, 3"""
+
+#: Refined trips after yellow January and April 2023 were delivered anew.
+CORRECTED_TRIPS_SQL = f"""
+SELECT * FROM ({REPROCESSED_TRIPS_SQL}) r WHERE NOT (service = 'yellow' AND source_month = DATE '2023-04-01')
+UNION ALL
+SELECT {_REFINED_COLUMNS}, service, source_month FROM ({_harmonized_select("yellow_revised", "tpep", "yellow")}) d WHERE {_PASSES}"""
+
+CORRECTED_MONTHLY_AMOUNT_SQL = _with_refined(f"""
+SELECT CAST(date_trunc('month', pickup_ts) AS DATE) AS trip_month, service, {_mean2('total_amount')} AS avg_amount
+FROM refined GROUP BY 1, 2""", refined=CORRECTED_TRIPS_SQL)
+
+TRIP_SUMS_SQL = _with_refined(f"""
+SELECT service, source_month, CAST(date_trunc('month', pickup_ts) AS DATE) AS trip_month, pickup_hour,
+       count(*) AS trip_count, sum(passenger_count) AS passenger_sum, {_sum('total_amount')} AS amount_sum
+FROM refined GROUP BY 1, 2, 3, 4""", refined=CORRECTED_TRIPS_SQL)
+
+REFINED_VERSIONS_SQL = f"""
+WITH v1 AS ({REFINED_TRIPS_SQL}), v2 AS ({REPROCESSED_TRIPS_SQL}), v3 AS ({CORRECTED_TRIPS_SQL}),
+versions AS (SELECT 1 AS version, service, source_month, total_amount FROM v1
+             UNION ALL SELECT unnest([2, 4]), service, source_month, total_amount FROM v2
+             UNION ALL SELECT 3, service, source_month, total_amount FROM v3)
+SELECT version, service, source_month, count(*) AS trip_count, {_sum('total_amount')} AS amount_sum
+FROM versions GROUP BY 1, 2, 3"""
+
+WITHDRAWN_MONTHLY_AMOUNT_SQL = _with_refined(f"""
+SELECT CAST(date_trunc('month', pickup_ts) AS DATE) AS trip_month, service, {_mean2('total_amount')} AS avg_amount
+FROM refined WHERE NOT (service = 'yellow' AND source_month = DATE '2023-03-01') GROUP BY 1, 2 ORDER BY 1, 2""")
+
+TRIPS_IN_PROGRESS_SQL = _with_refined("""
+, trips AS (SELECT service, pickup_ts, dropoff_ts FROM refined WHERE dropoff_ts > pickup_ts),
+moments AS (SELECT service, pickup_ts AS moment FROM trips UNION SELECT service, date_trunc('day', pickup_ts) FROM trips),
+counts AS (SELECT m.service, m.moment, count(t.service) AS n FROM moments m
+           LEFT JOIN trips t ON t.service = m.service AND t.pickup_ts <= m.moment AND t.dropoff_ts > m.moment GROUP BY 1, 2)
+SELECT service, CAST(moment AS DATE) AS pickup_date, max(n) AS peak, arg_max(moment, (n, -epoch_us(moment))) AS peak_at FROM counts GROUP BY 1, 2""")

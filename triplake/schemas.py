@@ -172,6 +172,42 @@ HOURLY_PASSENGERS = TableSpec(
     comment="Mean passengers per trip by pickup hour, all services and dates pooled.",
 )
 
+TRIP_SUMS = TableSpec(
+    layer="trusted",
+    name="trip_sums",
+    columns=(
+        ColumnSpec("trip_month", "DATE", "First day of the month in which the trip started."),
+        ColumnSpec("pickup_hour", "INT", "Hour of the day of the pickup, 0 to 23."),
+        ColumnSpec("trip_count", "BIGINT", "Number of trips."),
+        ColumnSpec("passenger_sum", "DOUBLE", "Passengers of all trips together."),
+        ColumnSpec("amount_sum", "DOUBLE", "Total amount of all trips together."),
+        *(ColumnSpec(f"{of}__{part}", kind, f"Part of the exact sum of {of}, from which means are computed.")
+          for of in ("passengers", "amount")
+          for part, kind in (("high", "BIGINT"), ("low", "BIGINT"), ("residual", "DOUBLE"), ("n", "BIGINT"))),
+        ColumnSpec("service", "STRING", "Service of the source file."),
+        ColumnSpec("source_month", "DATE", "First day of the month of the source file."),
+    ),
+    partition_by=("service", "source_month"),
+    comment="Sums of every refined partition, from which the indicators are brought up to date.",
+)
+
+LANDING_HISTORY = TableSpec(
+    layer="trusted",
+    name="landing_history",
+    columns=(
+        ColumnSpec("service", "STRING", "Service that was landed."),
+        ColumnSpec("source_month", "DATE", "First day of the month that was landed."),
+        ColumnSpec("landing_no", "INT", "Number of this landing of the service-month, from 1."),
+        ColumnSpec("request_id", "BIGINT", "Landing request, if one asked for it."),
+        ColumnSpec("landed_at", "TIMESTAMP", "When the landing ran."),
+        ColumnSpec("status", "STRING", "landed, or missing if the delivery had no rows."),
+        ColumnSpec("rows", "BIGINT", "Rows landed."),
+        ColumnSpec("run", "BIGINT", "Landing job that added the entry."),
+    ),
+    partition_by=("run",),
+    comment="Every landing of every service-month, in order; entries are only ever added.",
+)
+
 PUBLISHED_TABLES: tuple[TableSpec, ...] = (REFINED_TRIPS, MONTHLY_AMOUNT, HOURLY_PASSENGERS)
 
 REFINED_COLUMNS: list[str] = REFINED_TRIPS.column_names
@@ -179,7 +215,7 @@ REFINED_COLUMNS: list[str] = REFINED_TRIPS.column_names
 
 _DDL_TYPES = {
     "BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType(), "STRING": T.StringType(),
-    "DATE": T.DateType(), "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "DATE": T.DateType(), "TIMESTAMP_NTZ": T.TimestampNTZType(), "TIMESTAMP": T.TimestampType(),
 }
 
 

@@ -236,13 +236,15 @@ def publish(
     comments: Comments | None = None,
     origins: Mapping[str, str] | None = None,
     emptied: Iterable[str] = (),
+    arranged: bool = False,
 ) -> str:
     """Write ``df`` into the published table of ``spec`` and return the table name.
 
     Creates the database and the table when missing. A partitioned table gets only the partitions
     present in ``df`` replaced, and those named in ``emptied``; an unpartitioned table is replaced
     whole. Readers see the old rows until the new ones are complete, also when the write fails.
-    ``origins`` records what each partition was made from. Without ``comments`` a new table gets the
+    ``origins`` records what each partition was made from. Rows that are ``arranged`` keep their
+    division into files. Without ``comments`` a new table gets the
     built-in ones and a known table keeps those it has.
     """
     new = {f.name: f.dataType.simpleString().upper() for f in df.schema.fields}
@@ -251,7 +253,7 @@ def publish(
     aligned = align_to_table(spark, df, table, spec.partition_by)
     # Rows are brought together by partition first, else every task would add a file to every
     # partition; adaptive execution splits a large partition over several tasks.
-    if spec.partition_by:
+    if spec.partition_by and not arranged:
         aligned = aligned.hint("rebalance", *spec.partition_by)
     data.replace(aligned, spec.partition_by, origins, emptied)
     point_to_version(spark, table, data)
@@ -269,7 +271,10 @@ def read_version(spark: SparkSession, layout: LakeLayout, spec: TableSpec, versi
 
 
 def restore_version(spark: SparkSession, layout: LakeLayout, spec: TableSpec, version: int) -> int:
-    """Undo later writes to a published table: an earlier version becomes current again, as a new one."""
+    """Undo later writes to a published table: an earlier version becomes current again, as a new one.
+
+    The layer below is not changed: refreshing from it brings its rows back.
+    """
     data = VersionedFolder(spark, layout.table_path(spec))
     restored = data.restore(version)
     register_table(spark, layout, spec, data=data)

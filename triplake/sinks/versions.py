@@ -86,9 +86,16 @@ class VersionedFolder:
     def location(self, part: Part) -> str:
         return f"{self.path}/data/write_id={part.write_id}/{part.partition}".rstrip("/")
 
-    def read(self, schema: T.StructType, version: int | None = None) -> DataFrame | None:
-        """Rows of a version, or None when it holds none. Filters on partition columns prune folders."""
-        held = [self.location(p) for p in self.parts(version).values() if p.rows]
+    def read(
+        self, schema: T.StructType, version: int | None = None, partitions: Iterable[str] | None = None
+    ) -> DataFrame | None:
+        """Rows of a version, all or of some partitions; None when there are none.
+
+        Filters on partition columns prune folders.
+        """
+        parts = self.parts(version)
+        chosen = parts if partitions is None else parts.keys() & set(partitions)
+        held = [self.location(parts[name]) for name in sorted(chosen) if parts[name].rows]
         if not held:
             return None
         stored = T.StructType([*schema.fields, T.StructField("write_id", T.StringType())])

@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..layout import LakeLayout
 from ..operators import audits, indicators
 from ..operators.refine import refine_services
 from ..schemas import MONTH_COL, REFINED_TRIPS, SERVICE_COL, feed_schema, table_schema
+from ..sources.deliveries import land_deliveries, record_arrivals
 from ..sources.raw import prepare_raw, write_raw
 
 
@@ -139,6 +141,46 @@ def land_arrived_files(
     write_raw(batch.drop("_arrival"), raw_path)
 
 
+def _arriving_files(spark: SparkSession, inbox: str, max_files_per_trigger: int) -> DataFrame:
+    """Path and time of files as they arrive under ``inbox``; their content is not read."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE_LISTING)
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .load(inbox)
+        .select("path", "modificationTime")
+    )
+
+
+def start_delivery_landing(
+    spark: SparkSession,
+    inbox: str,
+    layout: LakeLayout,
+    checkpoint: str,
+    max_files_per_trigger: int = 1000,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    then: Callable[[], object] | None = None,
+) -> StreamingQuery:
+    """Land numbered deliveries of all services once each, when all their parts have arrived under ``inbox``.
+
+    Files are named as :mod:`triplake.sources.deliveries` says. Each batch records its arrivals, lands
+    what is complete and newer than the raw layer, and then calls ``then``, for example to refresh the
+    layers above (:func:`triplake.plans.refresh.refresh`). All three do nothing where a stopped run
+    had already done them, so a batch replayed after a restart changes nothing twice.
+    """
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        record_arrivals(batch, layout, batch_id)
+        land_deliveries(batch.sparkSession, layout)
+        if then is not None:
+            then()
+
+    writer = _arriving_files(spark, inbox, max_files_per_trigger).writeStream.foreachBatch(land_batch)
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, processing_time).start()
+
+
 def start_raw_landing(
     spark: SparkSession,
     inbox: str,
@@ -150,7 +192,10 @@ def start_raw_landing(
     processing_time: str | None = None,
     month_pattern: str = MONTH_IN_PATH,
 ) -> StreamingQuery:
-    """Land monthly files of one service into the raw layer as they arrive.
+    """Land unnumbered monthly files of one service into the raw layer as they arrive.
+
+    The latest file of a month wins; where deliveries come in parts or out of order, number them
+    and use :func:`start_delivery_landing`.
 
     The stream lists new files (path and time only; the content is not read by
     the listing) and each micro-batch lands its files in one write. Landing
@@ -158,15 +203,7 @@ def start_raw_landing(
     same raw content. The batch's file list is bounded by
     ``max_files_per_trigger`` and is the only thing brought to the driver.
     """
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .load(inbox)
-        .select("path", "modificationTime")
-    )
+    listing = _arriving_files(spark, inbox, max_files_per_trigger)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in batch.orderBy("modificationTime", "path").collect()]
