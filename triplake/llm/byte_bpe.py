@@ -30,6 +30,8 @@ QUERY_PIECES = 25_000
 KNOWN_PIECES = 1_000_000
 #: Pieces of more bytes than this are encoded by the query that contracts long runs at once.
 LONG_PIECE = 256
+#: Text encoded at once: fewer, larger blocks look known pieces up less often.
+ENCODED_BYTES = 2 << 20
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
@@ -193,7 +195,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for row, end, data, bounds in text_blocks(batch["text"]):
+            for row, end, data, bounds in text_blocks(batch["text"], ENCODED_BYTES):
                 ids, id_bounds, raw, byte_bounds = codec.encode(data, bounds)
                 columns = [batch["doc_id"].slice(row, end - row), binaries(ids, id_bounds), binaries(raw, byte_bounds)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])

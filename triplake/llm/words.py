@@ -1,7 +1,7 @@
 """Words and n-gram hashes of whole Arrow text columns, without a Python loop over words.
 
 A batch of texts is one block of UTF-8 bytes. Word bounds come from a table of separator
-bytes, word hashes from differences of a running polynomial, and the hash of n consecutive
+bytes, word hashes from eight bytes of a word at a time, and the hash of n consecutive
 words from n multiply-adds. Equal words always hash alike, whatever batch they are in.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; one longer text is handled alone.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -27,18 +27,8 @@ NON_ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *r
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.RandomState(7).randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64)
-_powers = {}
-
-
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        factors = np.full(max(size, BLOCK_BYTES + 1), base % 2**64, dtype=np.uint64)
-        factors[0] = 1
-        table = _powers[base] = np.multiply.accumulate(factors)
-    return table[:size]
+#: Masks that keep the first 0 to 8 bytes of a little-endian value.
+_FIRST_BYTES = np.array([256**k - 1 for k in range(9)], dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -70,12 +60,19 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """One 64-bit hash per word."""
-        size = len(self.data)
-        running = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _power_table(_BASE, size), out=running[1:])
-        inverse = _power_table(pow(_BASE, -1, 2**64), size + 1)
-        return mix((running[self.ends] - running[self.starts]) * inverse[self.starts])
+        """One 64-bit hash per word: mixed pieces of eight bytes, each with its place in the word, added up."""
+        sizes = self.ends - self.starts
+        if not len(sizes):
+            return np.zeros(0, dtype=np.uint64)
+        pieces = (sizes + 7) // 8
+        first = np.cumsum(pieces) - pieces
+        place = ragged(np.zeros(len(sizes), dtype=np.int64), pieces)
+        at = np.repeat(self.starts, pieces) + 8 * place
+        padded = np.append(self.data, np.zeros(8, dtype=np.uint8))
+        values = np.lib.stride_tricks.sliding_window_view(padded, 8)[at].view("<u8").ravel()
+        values &= _FIRST_BYTES[np.minimum(np.repeat(self.ends, pieces) - at, 8)]
+        values = mix(values + mix((place + 1).astype(np.uint64)))
+        return mix(np.add.reduceat(values, first) + sizes.astype(np.uint64))
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of each run of n words that lies in one text."""
