@@ -74,7 +74,7 @@ def test_sequences_are_few():
 def test_documents_against_the_library(spark, sf_small, tokenizer):
     docs = table(spark, sf_small, "documents").select("doc_id", "text", "source")
     # Made-up odd documents: null, empty, repeated rows, special tokens as text, odd white space, a very long text.
-    odd = [None, "", "", "<|endoftext|> A<|startoftext|>b", "it's x　y\x1cz\u0085 ́é İΣ ΑΣ", "1234 ab12!? 🙂🙂", "word " * 50_000]
+    odd = [None, "", "", "<|endoftext|> A<|startoftext|>b", "it's x　y\x1cz\u0085 ́é İΣ ΑΣ", "1234 ab12!? 🙂🙂 (a.b),c's 'tis. é.x …. a≠b -'s \"'d!!", ".", "x", "word " * 50_000]
     docs = docs.union(spark.createDataFrame([(-1 - k // 2, t, "x") for k, t in enumerate(odd)], docs.schema)).repartition(5)
     library = Tokenizer.from_str(tokenizer)
     library.encode_special_tokens = True

@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from .storage import saved, table
-from .words import ragged, split, text_blocks
+from .words import LOWER, Words, ragged, split, text_blocks
 
 #: Tokens of a sequence, and the id that ends each document.
 CAPACITY = 4096
@@ -36,7 +36,7 @@ END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 #: Text encoded at once, and words remembered before a task starts afresh.
 ENCODED_BYTES = 2 << 20
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 3_000_000
 #: Pieces of at least this share of a sequence are planned by configurations, in so many classes.
 LONG_SHARE = 1 / 16
 CLASSES = 32
@@ -48,10 +48,28 @@ UNITS = 256
 Pieces = tuple[int, int, int]  # length, first rank, number
 
 
+_LETTERS, _SIGNS = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTERS[0x61:0x7B] = True
+_SIGNS[[0x21, 0x22, *range(0x28, 0x30), 0x3A, 0x3B, 0x3F]] = True
+
+
+def _parts(data: np.ndarray, text_bounds: np.ndarray) -> Words:
+    """Words of lower-case texts, cut where a letter meets a common sign."""
+    words = split(data, text_bounds)
+    letters, signs = _LETTERS[data], _SIGNS[data]
+    meet = np.zeros(len(data) + 1, dtype=bool)
+    meet[1:-1] = (letters[:-1] & signs[1:]) | (signs[:-1] & letters[1:])
+    meet[text_bounds] = False
+    cuts = np.flatnonzero(meet)
+    starts, ends = (np.sort(np.append(edges, cuts), kind="stable") for edges in (words.starts, words.ends))
+    return Words(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
+
+
 class WordEncoder:
     """Token ids of whole texts; a word is encoded once and remembered.
 
-    The tokenizer drops white space and joins nothing across it, so words can be encoded alone.
+    The tokenizer ignores case and white space, and joins nothing across white space or between ASCII letters
+    and signs other than the apostrophe, so what lies between those can be encoded alone.
     """
 
     def __init__(self, tokenizer: str):
@@ -67,11 +85,11 @@ class WordEncoder:
         """All ids of a block of texts, each text's followed by the end id, and the texts' bounds in them."""
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        words = split(data, text_bounds)
+        words = _parts(LOWER[data], text_bounds)
         distinct, where = np.unique(words.hashes, return_index=True)
         new = where[~np.isin(distinct, self.hashes, assume_unique=True)]
         if len(new):
-            raw = data.tobytes()
+            raw = words.data.tobytes()
             encoded = self.tokenizer.encode_batch_fast(
                 [raw[s:e].decode() for s, e in zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)], add_special_tokens=False)
             ids = [e.ids for e in encoded]
@@ -79,7 +97,7 @@ class WordEncoder:
             self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(i) for i in ids]))
             self.ids = np.append(self.ids, np.array([i for some in ids for i in some], dtype=np.uint32))
             hashes = np.append(self.hashes, words.hashes[new])
-            order = np.argsort(hashes)
+            order = np.argsort(hashes, kind="stable")  # two sorted stretches
             self.hashes, self.at = hashes[order], np.append(self.at, at)[order]
         at = np.insert(self.at[np.searchsorted(self.hashes, words.hashes)], words.bounds[1:], 0)
         sizes = self.bounds[at + 1] - self.bounds[at]
