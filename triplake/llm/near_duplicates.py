@@ -7,7 +7,8 @@ or whose sizes differ too much, are discarded. The second counts the whole overl
 
 Documents with equal sets are one row of the matrix. A shingle that very many rows hold would pair
 all of them, so each row is first paired with one other per shingle only. What links is merged into
-components, and in the end all rows of different components that still meet are paired.
+components, and in the end rows of different components that still meet are paired, where the place
+of the shingle among each document's rarest and the parity bits below allow them to be similar.
 
 Before whole sets are moved, a pair must pass a bound on the size of its difference: every document
 has a row of parity bits, one for each remainder of its shingles' hashes, and two sets differ in at
@@ -32,13 +33,16 @@ SHINGLE_WORDS = 5
 #: Two documents link when 100 * shared shingles >= SIMILAR * all their shingles.
 SIMILAR = 80
 #: A shingle is common when one batch of documents holds it this often; at most COMMON_LIMIT are told apart.
-COMMON_IN_BATCH = 4
-COMMON_LIMIT = 1 << 18
+COMMON_IN_BATCH = 2
+COMMON_LIMIT = 1 << 20
 
 #: Rounds in which a row meets one other per shingle, and how many of those, the closest, are compared in full.
 ROUNDS = 3
 CLOSEST = 2
 
+#: Columns with the parity bits for 256 remainders, which travel with every shingle.
+_BRIEF = ["p1", "p2", "p3", "p4"]
+
 # A text's number in its block and its shingle's hash share one sort key.
 _HASH_BITS = 52
 _BLOCK_ROWS = (1 << (63 - _HASH_BITS)) - 1
@@ -97,11 +101,14 @@ def _rare(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 starts = np.append(0, np.cumsum(bits))
                 odd = np.bincount(starts[owner] + (shingles & (bits[owner] - 1)), minlength=starts[-1]) & 1
                 parity = np.packbits(odd.astype(np.uint8), bitorder="little")
+                odd = np.bincount(owner * 256 + (shingles & 255), minlength=256 * len(sizes)) & 1
+                brief = np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(-1, 4)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(owner[kept], np.arange(len(bounds))), pa.int32()), pa.array(shingles[chosen])
                 )
                 columns = [batch["doc_id"].slice(row, len(sizes)), pa.array(sizes, pa.int64()), *map(pa.array, sums), binaries(parity, starts // 8), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "s1", "s2", "parity", "rare"])
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, *(pa.array(np.ascontiguousarray(brief[:, k])) for k in range(4))], ["doc_id", "n", "s1", "s2", "parity", "rare", *_BRIEF])
 
     return rare
 
@@ -170,12 +177,23 @@ def _by_component(postings: DataFrame, links: DataFrame | None, seed: int) -> tu
         F.max(F.struct("k", F.xxhash64("component", "shingle").alias("h"), "component", "member")).alias("top"), F.count("*").alias("parts")
     )
     outside = placed.join(largest.where("parts > 1"), "shingle").where("component <> top.component")
-    return placed, outside.select("shingle", "doc_id", "n", "component", "top.member")
+    return placed, outside.select("shingle", "doc_id", "n", "place", *_BRIEF, "component", "top.member")
+
+
+def _may_link() -> Column:
+    """What must hold where two similar sets meet first in the order of shingles; what fails it is no such place.
+
+    Similar sets share ``SIMILAR / (100 + SIMILAR)`` of their sizes' sum. From their first common shingle on, they
+    can share no more than the shorter rest; and they differ in no fewer shingles than parity bits.
+    """
+    apart = " + ".join(f"bit_count({p} ^ {p}_a)" for p in _BRIEF)
+    return F.expr(f"""{100 + SIMILAR} * least(n - place, n_a - place_a) >= {SIMILAR} * (n + n_a)
+        and {100 + SIMILAR} * ({apart}) <= {100 - SIMILAR} * (n + n_a)""")
 
 
 def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Enough links (a, b) between documents with different sets to connect every group."""
-    postings = rows.select("doc_id", "n", F.explode("rare").alias("shingle"))
+    postings = rows.select("doc_id", "n", *_BRIEF, F.posexplode("rare").alias("place", "shingle"))
     held = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     postings = saved(postings.join(held.select("shingle"), "shingle", "left_semi"))
     links = None
@@ -188,14 +206,9 @@ def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
         if found.isEmpty():
             break
     placed, outside = _by_component(postings, links, ROUNDS)
-    a = outside.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    across = a.join(placed, "shingle").where("component <> component_a").where(_sizes_fit("n", "n_a"))
-    across = across.groupBy(F.least("doc_id", "a").alias("a"), F.greatest("doc_id", "a").alias("b")).agg(
-        F.count("*").alias("met"), F.max(F.expr("n + n_a")).alias("sizes"), F.max(F.greatest("n", "n_a")).alias("larger")
-    )
-    # What two sets share lies among their rarest shingles, where it was met, or among the rest of one of them.
-    rest = F.expr(f"({SIMILAR} * larger + 99) div 100 - 1")
-    across = across.where((100 + SIMILAR) * (F.col("met") + rest) >= SIMILAR * F.col("sizes")).select("a", "b")
+    a = outside.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "place", "component", *_BRIEF)))
+    across = a.join(placed, "shingle").where("component <> component_a").where(_sizes_fit("n", "n_a")).where(_may_link())
+    across = across.select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b")).distinct()
     return links.union(linked_pairs(docs, saved(close_pairs(rows, across).select("a", "b"))))
 
 
@@ -208,7 +221,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
-    rows = saved(docs.mapInArrow(_rare(common), "doc_id long, n long, s1 long, s2 long, parity binary, rare array<long>"))
+    rows = saved(docs.mapInArrow(_rare(common), 
+        "doc_id long, n long, s1 long, s2 long, parity binary, rare array<long>, p1 long, p2 long, p3 long, p4 long"))
     same = rows.where("n > 0").groupBy("s1", "s2").agg(F.min("doc_id").alias("first"))
     sets = saved(rows.select("doc_id", "n", "s1", "s2").join(same, ["s1", "s2"], "left"))
     copies = sets.where("doc_id <> first").select("doc_id").distinct()
