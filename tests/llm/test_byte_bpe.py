@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -49,6 +50,12 @@ def test_odd_texts(codec, library):
     assert encode(codec, ODD) == [library.encode_ordinary(t) for t in ODD]
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ACGT", "éaßzжlkщ漢字", "a"])
+def test_long_runs_without_a_break(codec, library, letters):
+    text = "".join(random.Random(5).choices(letters, k=60_000))
+    assert encode(codec, [text]) == [library.encode_ordinary(text)]
+
+
 @settings(max_examples=60, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(st.sampled_from("ab'sltrevmd  \n\t.,1é½ 🙂")) | st.text(), max_size=20))
 def test_any_text(codec, library, texts):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import duckdb
 import numpy as np
@@ -25,8 +25,8 @@ from .words import Words, binaries, ragged, text_blocks
 
 #: The vocabulary file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Pieces encoded by one query, and pieces remembered before a task starts afresh.
-QUERY_PIECES = 25_000
+#: Bytes encoded by one query, and pieces remembered before a task starts afresh.
+QUERY_BYTES = 1 << 18
 KNOWN_PIECES = 1_000_000
 #: Pieces of more bytes than this are encoded by the query that contracts long runs at once.
 LONG_PIECE = 256
@@ -36,33 +36,45 @@ ENCODED_BYTES = 2 << 20
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
-# Each step contracts every occurrence of a piece's pair of lowest rank. Where such pairs overlap,
-# as in a run of one letter, the leftmost goes first: here one of each run in a step.
+# Each step contracts every occurrence of a part's pair of lowest rank; a token that went into the one
+# before it becomes null. Where such pairs overlap, as in a run of one letter, the leftmost goes first:
+# here one of each run in a step.
 _SHORT = """
-  select step + 1, piece, pos, case when r = best and r1 is distinct from best then best else token end from (
-    select step, piece, pos, token, r, min(r) over (w rows between unbounded preceding and unbounded following) as best,
+  select piece, pos, case when r1 = best and r2 is distinct from best then null when r = best and r1 is distinct from best then best else token end from (
+    select piece, pos, token, r, min(r) over (w rows between unbounded preceding and unbounded following) as best,
       lag(r) over w as r1, lag(r, 2) over w as r2 from ranked window w as (partition by piece order by pos))
-  where best is not null and not coalesce(r1 = best and r2 is distinct from best, false)"""
+  where best is not null"""
 # And here every other pair of each run; gap is the last row before this one that starts no such pair.
 _LONG = """
-  select step + 1, piece, pos, case when r = best and (n - gap) % 2 = 1 then best else token end from (
+  select piece, pos, case when (n - 1 - gap) % 2 = 1 then null when r = best then best else token end from (
     select *, coalesce(max(case when r is distinct from best then n end)
       over (partition by piece order by pos rows between unbounded preceding and 1 preceding), 0) as gap from (
-      select step, piece, pos, token, r, row_number() over w as n,
+      select piece, pos, token, r, row_number() over w as n,
         min(r) over (w rows between unbounded preceding and unbounded following) as best
       from ranked window w as (partition by piece order by pos)))
-  where best is not null and (n - 1 - gap) % 2 = 0"""
+  where best is not null"""
+# Only the latest token of each place is kept, not the rows of every step.
 _ENCODE = """
-with recursive parts(step, piece, pos, token) as (
-  select 0, piece, pos, token from pieces
+with recursive parts(piece, pos, token) using key (piece, pos) as (
+  select piece, pos, token from pieces
   union all
   (with ranked as (
-    select step, piece, pos, token, r from (
-      select step, piece, pos, token, token::bigint << 32 | lead(token) over (partition by piece order by pos) as pair from parts
+    select piece, pos, token, r from (
+      select piece, pos, token, token::bigint << 32 | lead(token) over (partition by piece order by pos) as pair from parts where token is not null
     ) left join merges using (pair)) {contract})
-), ends as (select piece, max(step) as step from parts group by piece)
+)
 select list(token order by pos) as ids, list(bytes order by pos) as decoded
-from parts join ends using (piece, step) join vocabulary using (token) group by piece order by piece"""
+from parts join vocabulary using (token) group by piece order by piece"""
+
+
+def _neighbours(words: Collection[bytes]) -> np.ndarray:
+    """Which two bytes stand side by side in some word: no merge ever joins any others."""
+    text = np.frombuffer(b"".join(words), np.uint8)
+    inside = np.ones(len(text), dtype=bool)
+    inside[np.cumsum([len(w) for w in words]) - 1] = False
+    found = np.zeros((256, 256), dtype=bool)
+    found[text[:-1][inside[:-1]], text[1:][inside[:-1]]] = True
+    return found
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -87,7 +99,8 @@ class Codec:
         self.ranks = ranks
         self.kinds = _character_kinds()
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "100MB"})
+        self.neighbours = _neighbours(ranks)
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         pairs = [(ranks[w[:i]] << 32 | ranks[w[i:]], r) for w, r in ranks.items() for i in range(1, len(w)) if w[:i] in ranks and w[i:] in ranks]
         merges = pa.table(dict(zip(("pair", "r"), np.array(pairs, dtype=np.int64).reshape(-1, 2).T, strict=True)))
         words = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())})
@@ -131,24 +144,45 @@ class Codec:
         return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
     def _learn(self, pieces: list[bytes]) -> None:
-        """Encode pieces that are not known yet and append them to the store."""
+        """Encode pieces that are not known yet and append them to the store.
+
+        A piece that is no word of the vocabulary is cut between bytes that no merge can join, and
+        its parts are encoded apart.
+        """
         for contract, group in ((_SHORT, [p for p in pieces if len(p) <= LONG_PIECE]), (_LONG, [p for p in pieces if len(p) > LONG_PIECE])):
-            for k in range(0, len(group), QUERY_PIECES):
-                some = group[k : k + QUERY_PIECES]
-                whole = np.array([self.ranks.get(p, -1) for p in some])
-                sizes = np.where(whole >= 0, 1, [len(p) for p in some])
-                tokens = np.repeat(whole, sizes)
-                tokens[tokens < 0] = self.single[np.frombuffer(b"".join(p for p, w in zip(some, whole, strict=True) if w < 0), np.uint8)]
-                rows = {"piece": np.repeat(np.arange(len(some)), sizes), "pos": ragged(np.zeros(len(some), int), sizes), "token": tokens}
-                self.db.register("pieces", pa.table({name: pa.array(v, pa.int32()) for name, v in rows.items()}))
-                out = self.db.sql(_ENCODE.format(contract=contract)).to_arrow_table().combine_chunks()
-                ids, decoded = out["ids"].combine_chunks(), out["decoded"].combine_chunks().flatten().cast(pa.large_binary())
-                ends = np.cumsum(ids.value_lengths().to_numpy())
-                byte_ends = np.append(0, np.cumsum(pc.binary_length(decoded).to_numpy()))[ends]
-                self.id_bounds = np.append(self.id_bounds, self.id_bounds[-1] + ends)
-                self.ids = np.append(self.ids, ids.flatten().to_numpy().astype(np.uint32))
-                self.byte_bounds = np.append(self.byte_bounds, self.byte_bounds[-1] + byte_ends)
-                self.bytes = np.append(self.bytes, np.frombuffer(b"".join(decoded.to_pylist()), np.uint8))
+            if not group:
+                continue
+            tokens = np.array([self.ranks.get(p, -1) for p in group])
+            sizes = np.where(tokens >= 0, 1, [len(p) for p in group])
+            letters = np.frombuffer(b"".join(p[:n] for p, n in zip(group, sizes.tolist(), strict=True)), np.uint8)
+            tokens = np.repeat(tokens, sizes)
+            tokens = np.where(tokens >= 0, tokens, self.single[letters])
+            piece_ends = np.cumsum(sizes)
+            first = np.append(True, ~self.neighbours[letters[:-1], letters[1:]])
+            first[piece_ends[:-1]] = True
+            ends = np.append(np.flatnonzero(first)[1:], len(first))
+            id_ends, byte_ends = self._contract(contract, tokens, ends)
+            last = np.searchsorted(ends, piece_ends)
+            self.id_bounds = np.append(self.id_bounds, id_ends[last])
+            self.byte_bounds = np.append(self.byte_bounds, byte_ends[last])
+
+    def _contract(self, contract: str, tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Contract parts, given as single bytes and the parts' ends, into the store; their ends there in ids and bytes."""
+        id_ends, byte_ends, start, part = [], [], 0, 0
+        while part < len(ends):
+            upto = max(part + 1, int(np.searchsorted(ends, start + QUERY_BYTES, side="right")))
+            sizes = np.diff(ends[part:upto], prepend=start)
+            rows = {"piece": np.repeat(np.arange(len(sizes)), sizes), "pos": ragged(np.zeros_like(sizes), sizes), "token": tokens[start : ends[upto - 1]]}
+            self.db.register("pieces", pa.table({name: pa.array(v, pa.int32()) for name, v in rows.items()}))
+            out = self.db.sql(_ENCODE.format(contract=contract)).to_arrow_table().combine_chunks()
+            ids, decoded = out["ids"].combine_chunks(), out["decoded"].combine_chunks().flatten().cast(pa.large_binary())
+            places = np.cumsum(ids.value_lengths().to_numpy())
+            id_ends.append(len(self.ids) + places)
+            byte_ends.append(len(self.bytes) + np.append(0, np.cumsum(pc.binary_length(decoded).to_numpy()))[places])
+            self.ids = np.append(self.ids, ids.flatten().to_numpy().astype(np.uint32))
+            self.bytes = np.append(self.bytes, np.frombuffer(b"".join(decoded.to_pylist()), np.uint8))
+            start, part = int(ends[upto - 1]), upto
+        return np.concatenate(id_ends), np.concatenate(byte_ends)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All ids of a block of texts and the texts' bounds in them; all decoded bytes and the bounds in those."""
