@@ -152,6 +152,29 @@ def test_compaction_merges_files_and_keeps_every_row(spark, golden):
     assert {r.files_after for r in wide.collect()} == {1}
 
 
+def test_rows_arranged_by_time_are_the_same_and_less_is_read(spark):
+    # A month of trips made up for the test, in no order, one time repeated very often.
+    start = F.lit("2023-01-01").cast("timestamp_ntz")
+    minutes = F.when(F.col("id") % 3 == 0, 9 * 1440).otherwise(F.pmod(F.xxhash64("id"), F.lit(31 * 1440)))
+    trips = spark.range(40_000).select(
+        F.lit(1).cast("long").alias("vendor_id"), F.lit(1.0).alias("passenger_count"), F.col("id").cast("double").alias("total_amount"),
+        (start + F.make_dt_interval(mins=minutes)).alias("pickup_ts"), start.alias("dropoff_ts"), *(F.lit(0).alias(c) for c in
+        ("pickup_hour", "pickup_minute", "dropoff_hour", "dropoff_minute")), F.lit("yellow").alias("service"), F.lit(JANUARY).alias("source_month"))
+    trips = trips.unionByName(trips.limit(50).withColumns({"source_month": F.lit(MAY), "pickup_ts": F.lit(None).cast("timestamp_ntz")}))
+    layout = fresh_layout(spark, prefix="t_cluster")
+    table = publish(spark, trips, layout, REFINED_TRIPS, {None: "kept"})
+    before = spark.table(table).select(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    question = ["service", "source_month"], "pickup_ts", *(F.lit(f"2023-01-{d}").cast("timestamp_ntz") for d in (20, 22))
+    cost = {r.source_month: r for r in maintenance.rows_read(spark.table(table), *question).collect()}
+    assert cost[JANUARY].rows_read == 40_000 and cost[MAY].rows_read == cost[MAY].span_count == 0
+    maintenance.cluster(spark, layout, REFINED_TRIPS, "pickup_ts")
+    assert spark.table(table).select(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() == before
+    less = {r.source_month: r for r in maintenance.rows_read(spark.table(table), *question).collect()}
+    assert less[JANUARY].span_count == cost[JANUARY].span_count <= less[JANUARY].rows_read <= cost[JANUARY].span_count + 4_000
+    sizes = [r["count"] for r in spark.table(table).groupBy("_metadata.file_path").count().collect()]
+    assert max(sizes) < 2_000 and current_comments(spark, table)[None] == "kept"
+
+
 def test_history_numbers_every_landing(spark, golden):
     layout = fresh_layout(spark, prefix="t_history")
     at = dt.datetime(2023, 7, 1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.aggregates import Sum, summarize, trips
 from ..layout import LakeLayout, fresh_layout
-from ..operators import audits, indicators
+from ..operators import audits, indicators, quotes
 from ..operators.refine import harmonize_services, refine_services, rejected_rows, union_services
 from ..schemas import MONTH_COL, MONTHLY_AMOUNT, PUBLISHED_TABLES, REFINED_TRIPS, TRIP_SUMS, YELLOW
 from ..sinks.tables import create_table, ensure_database, read_version, restore_version
@@ -29,7 +29,7 @@ from ..sources.docs import comments_by_table, resolve_comments
 from ..sources.feeds import enforce_schema, read_feed_tables
 from ..sources.requests import rejected_requests as requests_rejected
 from ..sources.requests import source_manifest as requests_manifest
-from . import history, jobs, refresh
+from . import history, jobs, maintenance, refresh
 
 JOB_START = "01/01/2023"
 JOB_END = "01/05/2023"
@@ -37,6 +37,7 @@ JOB_SERVICES = ("green", "yellow")
 REDELIVERED_MONTH = dt.date(2023, 1, 1)
 REVISED_MONTH = dt.date(2023, 4, 1)
 WITHDRAWN_MONTH = dt.date(2023, 3, 1)
+NEWEST_MONTH = dt.date(2023, 6, 1)
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -176,6 +177,16 @@ def enforce_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enforce_schema(_table(spark, data_dir, "yellow_redelivered"), YELLOW)
 
 
+def quote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote each trip of June 2023 from what trips of the months before cost."""
+    trips = refine_services(_feeds(spark, data_dir), extra_columns=["PULocationID", "DOLocationID", "trip_distance"]).select(
+        "service", "pickup_ts", F.col("PULocationID").cast("bigint").alias("pickup_zone"), F.col("DOLocationID").cast("bigint").alias("dropoff_zone"),
+        F.col("trip_distance").cast("double").alias("trip_distance"), "total_amount", MONTH_COL,
+    )
+    card = quotes.fare_card(trips.where(F.col(MONTH_COL) < NEWEST_MONTH))
+    return quotes.quote_trips(trips.where(F.col(MONTH_COL) == NEWEST_MONTH).drop(MONTH_COL), card)
+
+
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once on each day, and when, per service, to size the fleet."""
     return indicators.trips_in_progress(_refined(spark, data_dir))
@@ -382,6 +393,14 @@ def rollback_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_refined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange the refined table by pickup time; returns what reading the second week of each file month then costs."""
+    table = maintenance.cluster(spark, _build_refined(spark, data_dir, "cluster"), REFINED_TRIPS, "pickup_ts")
+    start, end = (F.date_add(MONTH_COL, days).cast("timestamp_ntz") for days in (7, 14))
+    costs = maintenance.rows_read(spark.table(table), ["service", MONTH_COL], "pickup_ts", start, end)
+    return costs.withColumnRenamed("span_count", "week_count")
+
+
 def withdraw_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take yellow March 2023 out of every layer of a finished lake; returns the monthly table, ordered."""
     layout, docs = _land_and_refine(spark, data_dir, "withdraw"), _docs(spark, data_dir)
