@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees for a yes-or-no label, on a few thousand rows in memory."""
+"""Gradient-boosted regression trees for a yes-or-no label, on weighted rows in memory."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int) -> Tree:
+def _grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray, n: np.ndarray, depth: int) -> Tree:
     size = 2 ** (depth + 1) - 1
     feature, limit, value = np.full(size, -1), np.zeros(size), np.zeros(size)
     at = np.zeros(len(x), dtype=int)
@@ -16,7 +16,7 @@ def _grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int) -> Tr
         here = np.flatnonzero(at == node)
         g, h = slope[here], curve[here]
         value[node] = g.sum() / (h.sum() + 1.0)
-        if node >= 2**depth - 1 or len(here) < 10:
+        if node >= 2**depth - 1 or n[here].sum() < 10:
             continue
         best = g.sum() ** 2 / (h.sum() + 1.0) + 1e-6
         for k in range(x.shape[1]):
@@ -41,12 +41,12 @@ def _leaf_values(tree: Tree, x: np.ndarray) -> np.ndarray:
     return value[at]
 
 
-def fit(x: np.ndarray, y: np.ndarray, trees: int = 20, depth: int = 3, rate: float = 0.4) -> list[Tree]:
-    """Fit to labels 0 and 1 by Newton steps on the logistic loss."""
+def fit(x: np.ndarray, y: np.ndarray, n: np.ndarray, trees: int = 20, depth: int = 3, rate: float = 0.4) -> list[Tree]:
+    """Fit to labels 0 and 1 by Newton steps on the logistic loss; ``n`` says how often each row counts."""
     score, grown = np.zeros(len(x)), []
     for _ in range(trees):
         p = 1 / (1 + np.exp(-score))
-        feature, limit, value = _grow(x, y - p, p * (1 - p), depth)
+        feature, limit, value = _grow(x, n * (y - p), n * p * (1 - p), n, depth)
         grown.append((feature, limit, value * rate))
         score += _leaf_values(grown[-1], x)
     return grown

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +20,12 @@ from . import boosted_trees
 from .spans import Span, digest, in_order
 from .storage import table
 
-#: Most documents that the trees are fitted on; they are chosen by a hash of doc_id.
-SAMPLE_DOCUMENTS = 20_000
-#: Least share of right ones among the looser forms that are accepted, on the held-out half of the sample.
+#: Least share of right ones among the looser forms that are accepted, on the held-out half of the texts.
 PRECISION = 0.95
 
 KINDS = ["email", "ip", "card", "phone"]
 SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
+EXAMPLES = "held_out boolean, x array<double>, right boolean, beyond boolean, n long"
 
 #: What may stand before the @ of an address, and how it goes on from there.
 _NAME_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -89,25 +89,25 @@ def candidate_spans(text: str) -> list[Span]:
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format of a candidate and what surrounds it."""
+    """Format of a candidate and what surrounds it; sizes stop growing where they tell nothing more."""
     kind, start, end = span
     found, before = text[start:end], text[max(0, start - 40) : start]
     digits = re.sub("[^0-9]", "", found)
     return [
         KINDS.index(kind),
-        len(found),
-        len(digits),
-        len(re.findall(r"[\x20.()-]", found)),
+        min(len(found), 80),
+        min(len(digits), 20),
+        min(len(re.findall(r"[\x20.()-]", found)), 12),
         found.startswith("+"),
         "(" in found,
         bool(digits) and luhn(digits),
-        max((int(part) for part in re.findall("[0-9]{1,9}", found)), default=0) if kind == "ip" else 0,
+        min(max((int(part) for part in re.findall("[0-9]{1,9}", found)), default=0), 256) if kind == "ip" else 0,
         bool(_HINTS[KINDS.index(kind)].search(before)),
         text[start - 1 : start].isalnum(),
         text[end : end + 1].isalnum(),
         bool(re.match(r"\x20?[0-9]", text[end : end + 2])),
         _in_longer_number(text, start, end),
-        len(re.search("[0-9]*$", found)[0]),
+        min(len(re.search("[0-9]*$", found)[0]), 12),
     ]
 
 
@@ -154,7 +154,26 @@ def _examples(text: str) -> Iterator[tuple[list[float], bool, bool]]:
                 yield features(before + form + after, (kind, len(before), len(before) + len(form))), right, True
 
 
-def fit_candidates(texts: list[str]) -> tuple[list[boosted_trees.Tree], float]:
+def counted_examples(docs: DataFrame) -> DataFrame:
+    """Examples of all texts, equal ones counted: one row per combination of features and labels, not per text.
+
+    Equal texts are all in the same half, so that none is judged by what its copy taught.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter = Counter()
+            for text, held_out in zip(batch["text"], batch["held_out"].to_pylist(), strict=True):
+                found.update((held_out, tuple(map(float, x)), right, beyond) for x, right, beyond in _examples(text.as_py()))
+            held_out, x, right, beyond = zip(*found, strict=True) if found else [()] * 4
+            columns = [pa.array(c, pa.bool_()) for c in (held_out, right, beyond)]
+            columns[1:1] = [pa.array(x, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found.values(), pa.int64())], ["held_out", "x", "right", "beyond", "n"])
+
+    texts = docs.where(r"text rlike '[0-9@]'").select("text", (F.pmod(F.xxhash64("text"), F.lit(2)) == 1).alias("held_out"))
+    return texts.mapInArrow(count, EXAMPLES).groupBy("held_out", "x", "right", "beyond").agg(F.sum("n").alias("n"))
+
+
+def fit_candidates(docs: DataFrame) -> tuple[list[boosted_trees.Tree], float]:
     """Trees and the probability from which a candidate is accepted; no trees without both labels.
 
     Right are exact matches, as they stand and in their looser forms; wrong are candidates that their
@@ -162,19 +181,19 @@ def fit_candidates(texts: list[str]) -> tuple[list[boosted_trees.Tree], float]:
     the texts fit the trees; on the others the lowest threshold is taken that reaches ``PRECISION``
     beyond the exact formats.
     """
-    rows: tuple[list, list] = ([], [])
-    for k, text in enumerate(texts):
-        rows[k % 2].extend([*x, right, beyond] for x, right, beyond in _examples(text))
-    if not all(len({row[-2] for row in half}) == 2 for half in rows):
+    rows = sorted((r.held_out, *r.x, r.right, r.beyond, r.n) for r in counted_examples(docs).toLocalIterator())
+    halves = [[row[1:] for row in rows if row[0] == half] for half in (False, True)]
+    if not all(len({row[-3] for row in half}) == 2 for half in halves):
         return [], 1.0
-    fitted, held = (np.array(half, dtype=float) for half in rows)
-    trees = boosted_trees.fit(fitted[:, :-2], fitted[:, -2])
-    held = held[held[:, -1] == 1]
-    scores = boosted_trees.predict(trees, held[:, :-2])
-    right, wrong = (np.sort(scores[held[:, -2] == label]) for label in (1, 0))
-    accepted, errors = len(right) - np.searchsorted(right, right), len(wrong) - np.searchsorted(wrong, right)
-    precise = right[accepted >= PRECISION * (accepted + errors)]
-    return (trees, float(precise[0])) if len(precise) else ([], 1.0)
+    fitted, held = (np.array(half, dtype=float) for half in halves)
+    trees = boosted_trees.fit(fitted[:, :-3], fitted[:, -3], fitted[:, -1])
+    held = held[held[:, -2] == 1]
+    scores = boosted_trees.predict(trees, held[:, :-3])
+    order = np.argsort(-scores, kind="stable")
+    right, n = held[order, -3], held[order, -1]
+    last = np.searchsorted(-scores[order], -scores[order], side="right") - 1  # of those with the same score
+    precise = scores[order][(np.cumsum(n * right) >= PRECISION * np.cumsum(n))[last] & (right == 1)]
+    return (trees, float(precise[-1])) if len(precise) else ([], 1.0)
 
 
 def accepted_spans(text: str, exact: list[Span], trees: list[boosted_trees.Tree], threshold: float) -> list[Span]:
@@ -190,12 +209,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: counts and digest of the exact spans, and all spans to redact.
 
     A null text is empty and has no spans. Repeated rows stay; columns other than doc_id and text
-    are not read. Texts stay where they are read: there is no shuffle.
+    are not read. All texts are read twice, to learn from them and to search them, and never shuffled.
     """
-    share = F.lit(SAMPLE_DOCUMENTS / max(1, docs.count()) * 1_000_000)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).where(r"text rlike '[0-9@]'")
-    texts = [row.text for row in sample.orderBy(F.xxhash64("doc_id")).select("text").limit(SAMPLE_DOCUMENTS).toLocalIterator()]
-    trees, threshold = fit_candidates(texts)
+    trees, threshold = fit_candidates(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
