@@ -63,6 +63,14 @@ def test_any_text(codec, library, texts):
     assert encode(codec, texts) == [library.encode_ordinary(t) for t in texts]
 
 
+def test_a_closed_database_opens_again(ranks, library):
+    codec = Codec(ranks)
+    for text in ("unseenwords zzqx", "unseenwords again qqzx"):
+        assert encode(codec, [text]) == [library.encode_ordinary(text)] and "db" in vars(codec)
+        codec.close()
+        assert "db" not in vars(codec)
+
+
 def test_documents_and_nulls(spark, sf_small, ranks, library):
     docs = table(spark, sf_small, "documents").select("doc_id", "text", "source")
     docs = docs.union(spark.createDataFrame([(-1, None, "x"), (-2, "", "x"), (-2, "", "x")], docs.schema))

@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Collection, Iterator
+from contextlib import closing
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -26,12 +28,12 @@ from .words import Words, binaries, ragged, text_blocks
 #: The vocabulary file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Bytes encoded by one query, and pieces remembered before a task starts afresh.
-QUERY_BYTES = 1 << 18
+QUERY_BYTES = 1 << 17
 KNOWN_PIECES = 1_000_000
 #: Pieces of more bytes than this are encoded by the query that contracts long runs at once.
 LONG_PIECE = 256
 #: Text encoded at once: fewer, larger blocks look known pieces up less often.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 1 << 20
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
@@ -93,22 +95,35 @@ def _character_kinds() -> np.ndarray:
 
 
 class Codec:
-    """Encodes and decodes blocks of texts by one vocabulary; remembers the pieces it has met."""
+    """Encodes and decodes blocks of texts by one vocabulary; remembers the pieces it has met.
+
+    Its database opens when it is needed; ``close`` gives that memory back and keeps the pieces.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.kinds = _character_kinds()
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.neighbours = _neighbours(ranks)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
-        pairs = [(ranks[w[:i]] << 32 | ranks[w[i:]], r) for w, r in ranks.items() for i in range(1, len(w)) if w[:i] in ranks and w[i:] in ranks]
-        merges = pa.table(dict(zip(("pair", "r"), np.array(pairs, dtype=np.int64).reshape(-1, 2).T, strict=True)))
+        pairs = ((ranks[w[:i]] << 32 | ranks[w[i:]], r) for w, r in ranks.items() for i in range(1, len(w)) if w[:i] in ranks and w[i:] in ranks)
+        merges = pa.table(dict(zip(("pair", "r"), np.fromiter(pairs, dtype=np.dtype((np.int64, 2))).T, strict=True)))
         words = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())})
-        for name, rows in (("merges", merges), ("vocabulary", words)):
-            self.db.register("given", rows)
-            self.db.execute(f"create table {name} as select * from given")
+        self.tables = {"merges": merges, "vocabulary": words}
         self._forget()
 
+    @cached_property
+    def db(self) -> duckdb.DuckDBPyConnection:
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
+        for name, rows in self.tables.items():
+            db.register("given", rows)
+            db.execute(f"create table {name} as select * from given")
+        return db
+
+    def close(self) -> None:
+        if "db" in vars(self):
+            self.db.close()
+            del self.db
+
     def _forget(self) -> None:
         self.hashes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.id_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
@@ -227,12 +242,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
-        for batch in batches:
-            for row, end, data, bounds in text_blocks(batch["text"], ENCODED_BYTES):
-                ids, id_bounds, raw, byte_bounds = codec.encode(data, bounds)
-                columns = [batch["doc_id"].slice(row, end - row), binaries(ids, id_bounds), binaries(raw, byte_bounds)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+        with closing(_codec(shared.value)) as codec:
+            for batch in batches:
+                for row, end, data, bounds in text_blocks(batch["text"], ENCODED_BYTES):
+                    ids, id_bounds, raw, byte_bounds = codec.encode(data, bounds)
+                    columns = [batch["doc_id"].slice(row, end - row), binaries(ids, id_bounds), binaries(raw, byte_bounds)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded binary")
 

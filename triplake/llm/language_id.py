@@ -33,7 +33,7 @@ SCHEMA = "doc_id long, lang_pred string, score double, ambiguous boolean"
 
 _LETTERS = LOWER.copy()
 _LETTERS[[c for c in range(128) if not chr(c).isalpha()]] = 0x20
-_ROWS = 512
+_ROWS = 128
 
 
 def ngram_rows(texts: pa.Array) -> Iterator[np.ndarray]:
