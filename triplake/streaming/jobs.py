@@ -232,7 +232,8 @@ def start_refine(
 
     The file sink writes a batch's files and then records them in its commit
     log; readers of ``output_path`` see only committed files, so a batch that is
-    interrupted and run again after restart appears exactly once.
+    interrupted and run again after restart appears exactly once. While the job runs inside
+    :func:`triplake.sinks.unsorted.unsorted_writes`, its tasks don't hold the rows they write.
     """
     writer = (
         refined.writeStream.format("parquet")
