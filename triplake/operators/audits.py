@@ -19,6 +19,10 @@ from ..sources.feeds import enforce_schema
 from .refine import harmonize_services, refined_passes, union_services
 
 
+#: Rows, on average, that one task groups to find equal ones.
+ROWS_PER_TASK = 250_000
+
+
 def _rows():
     return F.count(F.lit(1))
 
@@ -37,11 +41,13 @@ def duplicate_rows(feed: DataFrame, service: str) -> DataFrame:
     """Rows, distinct rows and extra copies per file month of one feed.
 
     Two rows are equal when every column is equal, NULL matching NULL, which is
-    exactly how grouping compares keys. The first aggregation is partial inside
-    each task, so a record repeated a billion times reaches the shuffle once per
-    task; the second runs over one row per distinct record.
+    exactly how grouping compares keys. Rows are dealt to as many tasks as their
+    number asks for before they are grouped, so that a task holds few distinct
+    records however large the feed and its files are; copies of one record take
+    no memory. The second aggregation runs over one row per distinct record.
     """
-    copies = feed.groupBy(*feed.columns).agg(_rows().alias("_copies"))
+    dealt = feed.repartition(feed.count() // ROWS_PER_TASK + 1, *feed.columns)
+    copies = dealt.groupBy(*feed.columns).agg(_rows().alias("_copies"))
     return (
         copies.groupBy(F.col(MONTH_COL).cast("date").alias(MONTH_COL))
         .agg(F.sum("_copies").alias("rows"), _rows().alias("distinct_rows"))
