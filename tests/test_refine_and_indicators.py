@@ -125,3 +125,11 @@ def test_busiest_routes_and_completeness_on_given_trips(spark, sf_small):
     total, missing = duckdb.sql(f"select count(*), count(*) - count(passenger_count) from '{sf_small}/yellow_trips.parquet'").fetchall()[0]
     mine = [r for r in rows if (r.service, r.field) == ("yellow", "passenger_count")]
     assert (sum(r.rows for r in mine), sum(r.missing for r in mine)) == (total, missing)
+
+
+def test_duplicates_are_found_in_tasks_of_bounded_size(golden, monkeypatch, capsys):
+    monkeypatch.setattr(audits, "ROWS_PER_TASK", 3)
+    found = audits.duplicate_rows(golden["yellow"], "yellow")
+    found.explain()
+    assert ", 4), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sum(r.rows for r in found.collect()) == 10

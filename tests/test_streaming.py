@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from triplake.layout import fresh_layout
 from triplake.operators import audits, indicators
 from triplake.operators.refine import refine_services
-from triplake.sources.raw import raw_content, read_raw
+from triplake.sinks.unsorted import OPEN_FILES
+from triplake.sinks.versions import VersionedFolder
+from triplake.sources.raw import prepare_raw, raw_content, read_raw, write_raw
 from triplake.streaming import jobs as streams
 
 SERVICES = ("yellow", "green")
@@ -179,3 +181,12 @@ def test_a_month_in_several_parts_lands_whole(spark, scratch, files_per_batch):
         feed_frame(spark, "yellow", delivered).repartition(4).write.mode("append").parquet(inbox)
         streams.start_raw_landing(spark, inbox, "yellow", raw, state, max_files_per_trigger=files_per_batch).awaitTermination()
         assert read_raw(spark, raw, "yellow").count() == len(delivered)
+
+
+def test_landing_does_not_sort_what_it_writes(spark, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", VersionedFolder.write, []
+    monkeypatch.setattr(VersionedFolder, "write", lambda self, *args: seen.append(int(spark.conf.get(setting))) or write(self, *args))
+    before, layout = spark.conf.get(setting), fresh_layout(spark, prefix="t_unsorted")
+    write_raw(prepare_raw(golden_feeds(spark)["yellow"], "yellow"), layout.raw_path("yellow"))
+    assert seen == [OPEN_FILES] and spark.conf.get(setting) == before
+    assert read_raw(spark, layout.raw_path("yellow"), "yellow").count() == 10
